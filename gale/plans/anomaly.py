@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from gale.operators.bisecting import BisectingFit, bisecting_kmeans, cost_for_k
 from gale.operators.scaling import scale_features
 from gale.operators.scoring import density_scores, distance_scores, flag_clusters
-from gale.session import join_small, output_dir
+from gale.session import bounded_rows, join_small, output_dir
 from gale.sources.csv import write_csv, write_csv_by_key
 from gale.sources.telemetry import MEASURES, fitted_measures, parse_readings, read_raw_readings
 
@@ -57,12 +57,28 @@ def scaled_features_by_turbine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_clusters(raw: DataFrame, k: int, per_turbine: bool) -> BisectingFit:
-    """Scale and cluster the fitted readings, fleet-wide or per turbine."""
+    """Scale and cluster the fitted readings, fleet-wide or per turbine.
+
+    For the fleet-wide fit the three deviations are kept on the result as
+    ``deviations`` (a dict), so the model can score new readings.
+    """
     by = ["turbine_id"] if per_turbine else []
-    # The number of turbines bounds every per-turbine table (statistics, centres, flags).
-    groups = raw.select("turbine_id").distinct().count() if per_turbine else 1
-    scaled = scaled_readings(raw, by=by, group_count=groups)
-    return bisecting_kmeans(scaled, SCALED, k, by=by, group_count=groups)
+    fitted = fitted_measures(raw)
+    deviations = None
+    if per_turbine:
+        # The number of turbines bounds every per-turbine table (statistics, centres, flags).
+        groups = bounded_rows(raw.select("turbine_id").distinct())
+        scaled = scaled_readings(raw, by=by, group_count=groups)
+    else:
+        groups = 1
+        row = fitted.agg(*[F.stddev_samp(m).alias(m) for m in MEASURES]).first()
+        deviations = {m: row[m] for m in MEASURES}
+        scaled = fitted.select("turbine_id", "reading_time", *[
+            F.lit(0.0).alias(_RENAME[m]) if not deviations[m] or deviations[m] != deviations[m]
+            else (F.col(m) / F.lit(float(deviations[m]))).alias(_RENAME[m]) for m in MEASURES])
+    fit = bisecting_kmeans(scaled, SCALED, k, by=by, group_count=groups)
+    fit.deviations = deviations
+    return fit
 
 
 def cluster_flags(fit: BisectingFit, k: int, ratio: float, rule: str) -> DataFrame:

@@ -78,6 +78,23 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
     return big.join(small, on=on, how=how)
 
 
+def bounded_rows(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> int | None:
+    """Row count of ``small`` when it is at most ``limit``, else None.
+
+    The count reads at most ``limit + 1`` rows, so checking a table that turns
+    out to be large stays cheap.  The result is meant as ``row_bound`` for
+    ``join_small``.
+    """
+    n = small.limit(limit + 1).count()
+    return n if n <= limit else None
+
+
+def join_checked(big: DataFrame, small: DataFrame, on, how: str = "inner",
+                 limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join with ``small`` broadcast only after its size is checked."""
+    return join_small(big, small, on=on, how=how, row_bound=bounded_rows(small, limit))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Persist, compute and checkpoint a table, cutting its lineage.
 
