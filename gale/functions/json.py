@@ -22,7 +22,7 @@ def parse_document(c) -> Column:
 
     Malformed text and null give null.
     """
-    return F.try_parse_json(F.trim(_col(c), " \t\r\n"))
+    return F.try_parse_json(F.trim(_col(c), F.lit(" \t\r\n")))
 
 
 def _type_of(doc: Column, key: str) -> Column:

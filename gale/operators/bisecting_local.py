@@ -1,0 +1,244 @@
+"""Grouped bisecting k-means with the model (centres and leaf statistics) on the driver.
+
+Used when groups x k is proven small.  The rows never leave the executors:
+they are checkpointed once per level with their current leaf, and every
+Lloyd round is one SQL aggregation that joins the rows to a small table of
+candidate centres and sums them per (group, leaf, side).  Only those sums
+(at most groups x k rows) reach the driver, which computes the new centres,
+exactly as MLlib keeps its cluster centres on the driver.  Building one SQL
+statement per round keeps the driver's planning cost per round small.
+
+The splitting rules are those of ``gale.operators.bisecting``: per group and
+level, split the largest leaves with two or more distinct points (lowest
+node id on ties) until ``k`` leaves exist; children start one standard
+deviation either side of the mean along the widest axis; rows move to the
+nearer child of their own parent until no centre moves.
+"""
+
+from __future__ import annotations
+
+import math
+import uuid
+from collections import defaultdict
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import (BooleanType, DoubleType, FloatType, IntegerType, LongType, StringType,
+                               StructField, StructType)
+
+from gale.operators.bisecting import NODE, BisectingFit, _persist_checkpoint
+
+MAX_LEVELS = 4096
+# Centre tables up to this many rows are inlined into the SQL text as VALUES.
+INLINE_ROW_LIMIT = 5000
+
+
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+class _Fit:
+    def __init__(self, df: DataFrame, features, k: int, by, max_iter: int, tol: float):
+        self.spark = df.sparkSession
+        self.feats = list(features)
+        self.d = len(self.feats)
+        self.k = k
+        self.max_iter = max_iter
+        self.tol = tol
+        self.by = list(by)
+        self.gcols = self.by or ["_g"]
+        if not self.by:
+            df = df.withColumn("_g", F.lit(0))
+        self.gfields = [df.schema[g] for g in self.gcols]
+        self.payload = [c for c in df.columns if c not in self.gcols and c not in self.feats]
+        self.xcols = [f"_x{j}" for j in range(self.d)]
+        points = df.select(*self.gcols, *self.payload,
+                           *[F.col(f).cast("double").alias(x) for f, x in zip(self.feats, self.xcols)],
+                           F.lit(1).cast("long").alias(NODE))
+        self.points = _persist_checkpoint(points)
+        self.tag = uuid.uuid4().hex[:10]
+
+    # -- SQL helpers -------------------------------------------------------
+    def _view(self, df: DataFrame, name: str) -> str:
+        view = f"_bkm_{name}_{self.tag}"
+        df.createOrReplaceTempView(view)
+        return view
+
+    def _gsel(self, alias: str = "") -> str:
+        pre = f"{alias}." if alias else ""
+        return ", ".join(pre + _q(g) for g in self.gcols)
+
+    def _literal(self, v, dtype) -> str:
+        if v is None:
+            return f"CAST(NULL AS {dtype.simpleString()})"
+        if isinstance(dtype, StringType):
+            return "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
+        if isinstance(dtype, (DoubleType, FloatType)):
+            return f"CAST({float(v)!r} AS DOUBLE)" if not math.isfinite(v) else f"{float(v)!r}D"
+        return f"CAST({v!r} AS {dtype.simpleString()})"
+
+    def _centre_source(self, rows) -> str:
+        """The centre rows as an inline VALUES table (kept in the JVM), or a view when large."""
+        names = [*self.gcols, NODE, *[f"a{j}" for j in range(self.d)], *[f"b{j}" for j in range(self.d)]]
+        if len(rows) > INLINE_ROW_LIMIT:
+            return self._view(self._centre_table(rows), "centres") + " c"
+        types = [f.dataType for f in self.gfields] + [LongType()] + [DoubleType()] * (2 * self.d)
+        values = ", ".join("(" + ", ".join(self._literal(v, t) for v, t in zip(r, types)) + ")" for r in rows)
+        return f"(VALUES {values}) AS c({', '.join(_q(n) for n in names)})"
+
+    def _centre_table(self, rows) -> DataFrame:
+        """(groups..., node, a0.., b0..) rows as a small DataFrame."""
+        fields = [StructField(f.name, f.dataType) for f in self.gfields] + [StructField(NODE, LongType())]
+        fields += [StructField(f"a{j}", DoubleType()) for j in range(self.d)]
+        fields += [StructField(f"b{j}", DoubleType()) for j in range(self.d)]
+        return self.spark.createDataFrame(rows, StructType(fields))
+
+    def _key_eq(self, left: str, right: str) -> str:
+        conds = [f"{left}.{_q(g)} <=> {right}.{_q(g)}" for g in self.gcols]
+        conds.append(f"{left}.{NODE} = {right}.{NODE}")
+        return " AND ".join(conds)
+
+    def _side_sql(self, p: str, c: str) -> str:
+        da = " + ".join(f"({p}._x{j} - {c}.a{j}) * ({p}._x{j} - {c}.a{j})" for j in range(self.d))
+        db = " + ".join(f"({p}._x{j} - {c}.b{j}) * ({p}._x{j} - {c}.b{j})" for j in range(self.d))
+        # Ties go to the first child.
+        return f"CASE WHEN ({db}) < ({da}) THEN 1 ELSE 0 END"
+
+    # -- steps ---------------------------------------------------------------
+    def leaf_stats(self):
+        view = self._view(self.points, "points")
+        aggs = ["count(*) AS n"]
+        for j in range(self.d):
+            aggs += [f"sum(_x{j}) AS s{j}", f"sum(_x{j} * _x{j}) AS q{j}", f"min(_x{j}) AS lo{j}",
+                     f"max(_x{j}) AS hi{j}"]
+        sql = f"SELECT {self._gsel()}, {NODE}, {', '.join(aggs)} FROM {view} GROUP BY {self._gsel()}, {NODE}"
+        return [r.asDict() for r in self.spark.sql(sql).collect()]
+
+    def lloyd_round(self, centres: dict):
+        rows = [(*g, node, *a, *b) for (g, node), (a, b) in centres.items()]
+        cview = self._centre_source(rows)
+        pview = self._view(self.points, "points")
+        sums = ", ".join(f"sum(p._x{j}) AS s{j}" for j in range(self.d))
+        sql = (f"SELECT {self._gsel('p')}, p.{NODE}, {self._side_sql('p', 'c')} AS side, count(*) AS n, {sums} "
+               f"FROM {pview} p JOIN {cview} ON {self._key_eq('p', 'c')} "
+               f"GROUP BY {self._gsel('p')}, p.{NODE}, side")
+        return self.spark.sql(sql).collect()
+
+    def advance(self, centres: dict) -> None:
+        """Move every row of a split leaf to its nearer child; checkpoint the rows."""
+        rows = [(*g, node, *a, *b) for (g, node), (a, b) in centres.items()]
+        cview = self._centre_source(rows)
+        pview = self._view(self.points, "points")
+        keep = ", ".join(f"p.{_q(c)}" for c in [*self.gcols, *self.payload, *self.xcols])
+        node = (f"CASE WHEN c.{NODE} IS NULL THEN p.{NODE} "
+                f"ELSE p.{NODE} * 2 + {self._side_sql('p', 'c')} END AS {NODE}")
+        sql = f"SELECT {keep}, {node} FROM {pview} p LEFT JOIN {cview} ON {self._key_eq('p', 'c')}"
+        nxt = _persist_checkpoint(self.spark.sql(sql))
+        self.points.unpersist()
+        self.points = nxt
+
+    # -- driver-side model -------------------------------------------------
+    def plan_level(self, stats, level: int):
+        """Annotate leaf statistics with split decisions; return initial child centres."""
+        d = self.d
+        groups = defaultdict(list)
+        for r in stats:
+            groups[tuple(r[g] for g in self.gcols)].append(r)
+        centres = {}
+        for g, leaves in groups.items():
+            cnt = len(leaves)
+            for r in leaves:
+                r["divisible"] = any(r[f"hi{j}"] > r[f"lo{j}"] for j in range(d))
+            order = sorted(leaves, key=lambda r: (not r["divisible"], -r["n"], r[NODE]))
+            for rank, r in enumerate(order, start=1):
+                n = r["n"]
+                r.update(cnt=cnt, rank=rank, level=level,
+                         split=bool(r["divisible"] and rank <= self.k - cnt),
+                         sse=max(0.0, sum(r[f"q{j}"] - r[f"s{j}"] * r[f"s{j}"] / n for j in range(d))))
+                if not r["split"]:
+                    continue
+                var = []
+                for j in range(d):
+                    v = (r[f"q{j}"] - r[f"s{j}"] ** 2 / n) / (n - 1) if n > 1 else 0.0
+                    # Only axes with two distinct values qualify; that keeps both children non-empty.
+                    var.append(max(v, 0.0) if r[f"hi{j}"] > r[f"lo{j}"] else -1.0)
+                widest = max(range(d), key=lambda j: (var[j], -j))
+                sd = math.sqrt(max(var[widest], 0.0))
+                step = sd if sd > 0 else 1e-12
+                mean = [r[f"s{j}"] / n for j in range(d)]
+                a = [m - (step if j == widest else 0.0) for j, m in enumerate(mean)]
+                b = [m + (step if j == widest else 0.0) for j, m in enumerate(mean)]
+                centres[(g, r[NODE])] = (a, b)
+        return centres
+
+    def iterate(self, centres: dict) -> dict:
+        for _ in range(self.max_iter):
+            sums = defaultdict(lambda: [[0, [0.0] * self.d], [0, [0.0] * self.d]])
+            for r in self.lloyd_round(centres):
+                key = (tuple(r[g] for g in self.gcols), r[NODE])
+                sums[key][r["side"]] = [r["n"], [r[f"s{j}"] for j in range(self.d)]]
+            shift = 0.0
+            nxt = {}
+            for key, (a, b) in centres.items():
+                (na, sa), (nb, sb) = sums[key]
+                if na > 0 and nb > 0:
+                    a2 = [x / na for x in sa]
+                    b2 = [x / nb for x in sb]
+                    if a2 != b2:
+                        shift = max(shift, *[abs(x - y) for x, y in zip(a2, a)],
+                                    *[abs(x - y) for x, y in zip(b2, b)])
+                        a, b = a2, b2
+                nxt[key] = (a, b)
+            centres = nxt
+            if shift <= self.tol:
+                break
+        return centres
+
+
+def fit_with_driver_model(df: DataFrame, features, k: int, by=(), max_iter: int = 20,
+                          tol: float = 1e-4) -> BisectingFit:
+    fit = _Fit(df, features, k, by, max_iter, tol)
+    spark = fit.spark
+    d = fit.d
+    snapshots = []
+    level = 0
+    while True:
+        stats = fit.leaf_stats()
+        centres = fit.plan_level(stats, level)
+        snapshots.extend(stats)
+        if not centres or level >= MAX_LEVELS:
+            break
+        fit.advance(fit.iterate(centres))
+        level += 1
+
+    gtypes = [StructField(f.name, f.dataType) for f in fit.gfields]
+    per_group = defaultdict(list)
+    for r in stats:
+        per_group[tuple(r[g] for g in fit.gcols)].append(r)
+    cluster_rows = []
+    for g, leaves in per_group.items():
+        for cid, r in enumerate(sorted(leaves, key=lambda r: r[NODE])):
+            n = r["n"]
+            cluster_rows.append((*g, r[NODE], cid, n, [r[f"s{j}"] / n for j in range(d)],
+                                 *[r[f"s{j}"] for j in range(d)], *[r[f"q{j}"] for j in range(d)]))
+    from pyspark.sql.types import ArrayType
+    cschema = StructType(gtypes + [StructField(NODE, LongType()), StructField("cluster", IntegerType()),
+                                   StructField("size", LongType()), StructField("center", ArrayType(DoubleType()))]
+                         + [StructField(f"s{j}", DoubleType()) for j in range(d)]
+                         + [StructField(f"q{j}", DoubleType()) for j in range(d)])
+    clusters = spark.createDataFrame(cluster_rows, cschema)
+    keys = fit.gcols + [NODE]
+    assigned = fit.points.join(F.broadcast(clusters.select(*keys, "cluster")), on=keys, how="inner")
+    assigned = assigned.select(*fit.gcols, *fit.payload,
+                               *[F.col(x).alias(f) for x, f in zip(fit.xcols, fit.feats)], NODE, "cluster")
+
+    sfields = gtypes + [StructField(NODE, LongType()), StructField("n", LongType())]
+    for j in range(d):
+        sfields += [StructField(f"s{j}", DoubleType()), StructField(f"q{j}", DoubleType()),
+                    StructField(f"lo{j}", DoubleType()), StructField(f"hi{j}", DoubleType())]
+    sfields += [StructField("divisible", BooleanType()), StructField("cnt", LongType()),
+                StructField("rank", IntegerType()), StructField("split", BooleanType()),
+                StructField("sse", DoubleType()), StructField("level", IntegerType())]
+    snaps = spark.createDataFrame([tuple(r[f.name] for f in sfields) for r in snapshots], StructType(sfields))
+    return BisectingFit(assigned=assigned, clusters=clusters, snapshots=snaps,
+                        groups=fit.gcols, features=fit.feats, k=k)

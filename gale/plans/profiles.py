@@ -9,6 +9,19 @@ from gale.functions.json import encode_json, json_bigint, json_int, json_string,
 from gale.sources.tables import read_table
 
 
+PROFILE_JSON_DECODE_SQL = r"""
+WITH docs AS (SELECT record_id, CASE WHEN json_valid(trim(doc, ' \t\r\n')) THEN trim(doc, ' \t\r\n')::JSON END AS j
+              FROM profile_json)
+SELECT record_id,
+  CASE WHEN json_type(j) = 'OBJECT' AND json_type(j, '$.name') = 'VARCHAR' THEN j ->> '$.name' END AS name,
+  CASE WHEN json_type(j) = 'OBJECT' AND json_type(j, '$.Age') IN ('BIGINT', 'UBIGINT')
+        AND TRY_CAST(j ->> '$.Age' AS HUGEINT) BETWEEN -2147483648 AND 2147483647
+       THEN CAST(j ->> '$.Age' AS INTEGER) END AS Age,
+  CASE WHEN json_type(j) = 'OBJECT' AND json_type(j, '$.no') IN ('BIGINT', 'UBIGINT')
+       THEN TRY_CAST(j ->> '$.no' AS BIGINT) END AS no
+FROM docs"""
+
+
 def decode_profiles(docs: DataFrame, column: str = "doc") -> DataFrame:
     """``name`` (JSON string), ``Age`` (JSON integer in int range) and ``no`` (in bigint range).
 

@@ -8,9 +8,10 @@ same table.
 
 Layout, all under one folder owned by the job:
 
-* ``current/``: Parquet partitioned by ``reading_day``.  A commit rewrites
-  only the reading days its batches touch (dynamic partition overwrite);
-  late receipts touch a few past days, never the whole table.
+* ``current/``: Parquet partitioned by ``reading_month`` (first day of the
+  reading's month).  A commit rewrites only the months its batches touch
+  (dynamic partition overwrite); late receipts touch a few past months,
+  never the whole table.
 * ``applied/``: a ledger of applied batch days, appended after each commit.
   A rerun skips the days it lists; a crash between a commit and its ledger
   entry only reapplies a batch, which changes nothing.
@@ -25,6 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gale.plans.telemetry import PARSED_READINGS_SQL
 from gale.session import checkpoint_root, output_dir
 from gale.sources.telemetry import MEASURES, parse_readings, read_raw_readings
 
@@ -32,6 +34,10 @@ KEY = ["turbine_id", "reading_ts"]
 TABLE_COLUMNS = ["turbine_id", "reading_ts", *MEASURES, "received_at"]
 
 
+def _month(c: str) -> F.Column:
+    return F.trunc(F.to_date(c), "month")
+
+
 def latest_versions(rows: DataFrame) -> DataFrame:
     """One row per key: the greatest (received_at, wind, power, rotor), nulls lowest."""
     best = F.max(F.struct("received_at", *MEASURES)).alias("_best")
@@ -54,21 +60,24 @@ def applied_days(spark: SparkSession, table_dir: str) -> set:
 def upsert_batches(spark: SparkSession, table_dir: str, rows: DataFrame, days) -> None:
     """Merge the parsed rows received on ``days`` into the table and record those days."""
     days = sorted(days)
-    batch = rows.where(F.to_date("received_at").isin(days) & F.col("reading_ts").isNotNull()) \
-        .select(*TABLE_COLUMNS).withColumn("reading_day", F.to_date("reading_ts"))
-    touched = [r["reading_day"] for r in batch.select("reading_day").distinct().collect()]
+    # The range on received_at reaches the Parquet reader and skips row groups of other days.
+    in_range = ((F.col("received_at") >= F.lit(days[0]).cast("timestamp_ntz"))
+                & (F.col("received_at") < F.date_add(F.lit(days[-1]), 1).cast("timestamp_ntz")))
+    batch = rows.where(in_range & F.to_date("received_at").isin(days) & F.col("reading_ts").isNotNull()) \
+        .select(*TABLE_COLUMNS).withColumn("reading_month", _month("reading_ts"))
+    touched = [r["reading_month"] for r in batch.select("reading_month").distinct().collect()]
     merged_input = batch
     if touched and _exists(spark, f"{table_dir}/current"):
-        existing = spark.read.parquet(f"{table_dir}/current").where(F.col("reading_day").isin(touched))
-        merged_input = batch.unionByName(existing.select(*TABLE_COLUMNS, "reading_day"))
+        existing = spark.read.parquet(f"{table_dir}/current").where(F.col("reading_month").isin(touched))
+        merged_input = batch.unionByName(existing.select(*TABLE_COLUMNS, "reading_month"))
     if touched:
-        merged = latest_versions(merged_input).withColumn("reading_day", F.to_date("reading_ts"))
+        merged = latest_versions(merged_input).withColumn("reading_month", _month("reading_ts"))
         checkpoint_root(spark)
         merged = merged.checkpoint(eager=True)
         previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
-            merged.repartition("reading_day").write.mode("overwrite").partitionBy("reading_day") \
+            merged.repartition("reading_month").write.mode("overwrite").partitionBy("reading_month") \
                 .parquet(f"{table_dir}/current")
         finally:
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
@@ -86,6 +95,14 @@ def upsert_daily(spark: SparkSession, raw: DataFrame, table_dir: str, days_per_c
         upsert_batches(spark, table_dir, rows, pending[i:i + days_per_commit])
 
 
+TELEMETRY_INCREMENTAL_UPSERT_SQL = f"""
+WITH {PARSED_READINGS_SQL},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY turbine_id, reading_ts ORDER BY received_at DESC,
+             wind_speed DESC NULLS LAST, power DESC NULLS LAST, rotor_speed DESC NULLS LAST) AS rn
+           FROM parsed WHERE reading_ts IS NOT NULL)
+SELECT turbine_id, reading_ts, wind_speed, power, rotor_speed, received_at FROM ranked WHERE rn = 1"""
+
+
 def telemetry_incremental_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                  days_per_commit: int = 31) -> DataFrame:
     """Upsert every receipt day of ``turbine_readings`` in order; return the current table.

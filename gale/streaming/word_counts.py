@@ -21,6 +21,16 @@ from gale.sources.streams import stream_table
 from gale.streaming.commit import commit_batch
 
 
+STREAM_WORD_COUNTS_SQL = """
+WITH lines AS (SELECT DISTINCT line_id, arrived_at, line FROM stream_lines),
+words AS (
+  SELECT date_trunc('second', arrived_at) AS batch_start,
+         unnest(CASE WHEN rtrim(line, ' ') = '' AND line <> '' THEN []::VARCHAR[]
+                     ELSE string_split(rtrim(line, ' '), ' ') END) AS word
+  FROM lines)
+SELECT batch_start, word, count(*) AS count FROM words GROUP BY batch_start, word"""
+
+
 def batch_word_counts(lines: DataFrame) -> DataFrame:
     """(batch_start, word, count) of a set of lines; batch_start is the arrival second."""
     words = lines.select(truncate_to_second("arrived_at").alias("batch_start"),
@@ -31,7 +41,9 @@ def batch_word_counts(lines: DataFrame) -> DataFrame:
 def run_word_count_stream(lines: DataFrame, out_dir: str, trigger: dict | None = None,
                           late_tolerance: str = "10 minutes"):
     """Start the stream; partial counts go to ``<out_dir>/counts``, progress to ``<out_dir>/checkpoint``."""
-    deduped = (lines.withWatermark("arrived_at", late_tolerance)
+    # Watermarks need a zoned timestamp; the cast keeps the order of arrival times.
+    deduped = (lines.withColumn("_event_time", F.col("arrived_at").cast("timestamp"))
+               .withWatermark("_event_time", late_tolerance)
                .dropDuplicatesWithinWatermark(["line_id"]))
 
     def write(batch: DataFrame, batch_id: int) -> None:
