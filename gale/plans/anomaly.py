@@ -20,6 +20,7 @@ Per-turbine variants fit every turbine in the same Spark jobs; see
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,7 +116,7 @@ def anomaly_labels_global(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Fleet-wide labels; also written as headerless CSV, replacing ``out_dir``."""
     raw = read_raw_readings(spark, data_dir)
     fit = fit_clusters(raw, k, per_turbine=False)
-    labels = label_readings(raw, fit, cluster_flags(fit, k, ratio, "density"))
+    labels = label_readings(raw, fit, cluster_flags(fit, k, ratio, "density")).persist(StorageLevel.MEMORY_AND_DISK)
     write_csv(labels, out_dir or output_dir(spark, "anomaly_labels_global"))
     return labels
 
@@ -125,7 +126,7 @@ def anomaly_labels_by_density(spark: SparkSession, data_dir: str, out_dir: str |
     """Per-turbine density-rule labels; one CSV folder per turbine under ``out_dir``."""
     raw = read_raw_readings(spark, data_dir)
     fit = fit_clusters(raw, k, per_turbine=True)
-    labels = label_readings(raw, fit, cluster_flags(fit, k, ratio, "density"))
+    labels = label_readings(raw, fit, cluster_flags(fit, k, ratio, "density")).persist(StorageLevel.MEMORY_AND_DISK)
     write_csv_by_key(labels, out_dir or output_dir(spark, "anomaly_labels_by_density"), "turbine_id")
     return labels
 
@@ -140,7 +141,7 @@ def anomaly_labels_by_distance(spark: SparkSession, data_dir: str, out_dir: str
     raw = read_raw_readings(spark, data_dir)
     fit = fit_clusters(raw, k, per_turbine=True)
     flags = cluster_flags(fit, k, ratio, "distance")
-    labels = label_readings(raw, fit, flags)
+    labels = label_readings(raw, fit, flags).persist(StorageLevel.MEMORY_AND_DISK)
     out = out_dir or output_dir(spark, "anomaly_labels_by_distance")
     write_csv_by_key(labels, out.rstrip("/") + "/labels", "turbine_id")
     counts = flags.groupBy("turbine_id").agg(

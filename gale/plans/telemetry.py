@@ -306,3 +306,11 @@ def power_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 1
     return (p.groupBy("turbine_id").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select("turbine_id", "n", F.col("_q")[0].alias("p05"), F.col("_q")[1].alias("p50"),
                     F.col("_q")[2].alias("p95")))
+
+
+TURBINE_IDS_SQL = "SELECT DISTINCT turbine_id FROM turbine_readings ORDER BY turbine_id"
+
+
+def turbine_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sorted distinct turbine ids of the readings: the keys that per-turbine jobs cover."""
+    return read_raw_readings(spark, data_dir).select("turbine_id").distinct().orderBy("turbine_id")

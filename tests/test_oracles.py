@@ -11,6 +11,7 @@ from gale.streaming import word_counts
 CASES = [
     (telemetry.telemetry_ingest, telemetry.TELEMETRY_INGEST_SQL),
     (telemetry.turbine_readings_extract, telemetry.TURBINE_READINGS_EXTRACT_SQL),
+    (telemetry.turbine_ids, telemetry.TURBINE_IDS_SQL),
     (telemetry.reading_time_epoch, telemetry.READING_TIME_EPOCH_SQL),
     (telemetry.received_time_text, telemetry.RECEIVED_TIME_TEXT_SQL),
     (telemetry.turbine_reading_stats, telemetry.TURBINE_READING_STATS_SQL),
