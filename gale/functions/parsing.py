@@ -39,46 +39,41 @@ def parse_decimal(c) -> Column:
     return F.when(t.rlike(DECIMAL_PATTERN) & (F.abs(value) < F.lit(_INF)), value)
 
 
-def _group(t: Column, pattern: str, i: int) -> Column:
-    return F.regexp_extract(t, pattern, i).cast("int")
+def _field(t: Column, pos: int, length: int) -> Column:
+    """A fixed-position digit field; the shape check before it guarantees digits there."""
+    return F.substring(t, pos, length).cast("int")
 
 
 def parse_reading_time(c) -> Column:
     """Reading-time text to ``timestamp_ntz`` (wall clock, no zone).
 
     Accepts ``yyyy-MM-dd HH:mm:ss`` with a space or ``T`` and
-    ``yyyy/MM/dd HH:mm``; impossible dates and other text give null.
+    ``yyyy/MM/dd HH:mm``; impossible dates and other text give null.  One
+    regular expression checks the shape; fields are then read by position.
     """
     t = F.trim(_col(c))
-    dashed = F.try_make_timestamp_ntz(
-        _group(t, DASHED_TIME_PATTERN, 1), _group(t, DASHED_TIME_PATTERN, 2),
-        _group(t, DASHED_TIME_PATTERN, 3), _group(t, DASHED_TIME_PATTERN, 4),
-        _group(t, DASHED_TIME_PATTERN, 5), _group(t, DASHED_TIME_PATTERN, 6))
-    slashed = F.try_make_timestamp_ntz(
-        _group(t, SLASHED_TIME_PATTERN, 1), _group(t, SLASHED_TIME_PATTERN, 2),
-        _group(t, SLASHED_TIME_PATTERN, 3), _group(t, SLASHED_TIME_PATTERN, 4),
-        _group(t, SLASHED_TIME_PATTERN, 5), F.lit(0))
-    return (F.when(t.rlike(DASHED_TIME_PATTERN) & (_group(t, DASHED_TIME_PATTERN, 6) < 60), dashed)
+    dashed = F.try_make_timestamp_ntz(_field(t, 1, 4), _field(t, 6, 2), _field(t, 9, 2),
+                                      _field(t, 12, 2), _field(t, 15, 2), _field(t, 18, 2))
+    slashed = F.try_make_timestamp_ntz(_field(t, 1, 4), _field(t, 6, 2), _field(t, 9, 2),
+                                       _field(t, 12, 2), _field(t, 15, 2), F.lit(0))
+    return (F.when(t.rlike(DASHED_TIME_PATTERN) & (_field(t, 18, 2) < 60), dashed)
             .when(t.rlike(SLASHED_TIME_PATTERN), slashed))
 
 
 def parse_utc_timestamp(c) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` or ``yyyy-MM-ddTHH:mm:ss[Z]`` read as UTC, to ``timestamp``."""
     t = F.trim(_col(c))
-    p = ISO_TIME_PATTERN
-    ts = F.try_make_timestamp(
-        _group(t, p, 1), _group(t, p, 2), _group(t, p, 3),
-        _group(t, p, 4), _group(t, p, 5), _group(t, p, 6), F.lit("UTC"))
-    return F.when(t.rlike(p) & (_group(t, p, 6) < 60), ts)
+    ts = F.try_make_timestamp(_field(t, 1, 4), _field(t, 6, 2), _field(t, 9, 2),
+                              _field(t, 12, 2), _field(t, 15, 2), _field(t, 18, 2), F.lit("UTC"))
+    return F.when(t.rlike(ISO_TIME_PATTERN) & (_field(t, 18, 2) < 60), ts)
 
 
 def parse_date(c) -> Column:
     """``yyyy-MM-dd`` to ``date``; impossible dates and other text give null."""
     t = F.trim(_col(c))
-    p = DATE_PATTERN
-    ts = F.try_make_timestamp_ntz(_group(t, p, 1), _group(t, p, 2), _group(t, p, 3),
+    ts = F.try_make_timestamp_ntz(_field(t, 1, 4), _field(t, 6, 2), _field(t, 9, 2),
                                   F.lit(0), F.lit(0), F.lit(0))
-    return F.when(t.rlike(p), ts.cast("date"))
+    return F.when(t.rlike(DATE_PATTERN), ts.cast("date"))
 
 
 def parse_truncated_int(c) -> Column:

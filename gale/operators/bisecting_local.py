@@ -11,14 +11,19 @@ statement per round keeps the driver's planning cost per round small.
 The splitting rules are those of ``gale.operators.bisecting``: per group and
 level, split the largest leaves with two or more distinct points (lowest
 node id on ties) until ``k`` leaves exist; children start one standard
-deviation either side of the mean along the widest axis; rows move to the
-nearer child of their own parent until no centre moves.
+deviation either side of the mean along the leaf's principal axis (the top
+eigenvector of its covariance, which 2-means usually refines in a few
+rounds); rows move to the nearer child of their own parent until no centre
+moves by more than the tolerance.
 """
 
 from __future__ import annotations
 
+import json
 import math
 import uuid
+
+import numpy as np
 from collections import defaultdict
 
 from pyspark.sql import DataFrame
@@ -26,17 +31,44 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DoubleType, FloatType, IntegerType, LongType, StringType,
                                StructField, StructType)
 
-from gale.operators.bisecting import NODE, BisectingFit, _persist_checkpoint
+from gale.operators.bisecting import NODE, BisectingFit, _persist_checkpoint, spread
 
 MAX_LEVELS = 4096
-# Centre tables up to this many rows are inlined into the SQL text as VALUES.
-INLINE_ROW_LIMIT = 5000
+# Centre tables up to this many rows are inlined into the SQL text; the
+# broadcast hint on them is safe because this bound caps their size.
+INLINE_ROW_LIMIT = 20000
 
 
 def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _principal_axis(r: dict, d: int, n: int) -> list:
+    """Half the children's separation: one standard deviation along the leaf's principal axis.
+
+    The axis is the top eigenvector of the leaf's sample covariance, built from
+    its sums and cross sums.  When the covariance carries no usable spread
+    (rounding), the widest axis with two distinct values is used instead.
+    Both give a split plane through the mean with points on both sides.
+    """
+    cov = np.zeros((d, d))
+    for j in range(d):
+        cov[j, j] = r[f"q{j}"] - r[f"s{j}"] ** 2 / n
+        for l in range(j + 1, d):
+            cov[j, l] = cov[l, j] = r[f"c{j}_{l}"] - r[f"s{j}"] * r[f"s{l}"] / n
+    cov /= max(n - 1, 1)
+    values, vectors = np.linalg.eigh(cov)
+    top = float(values[-1])
+    if n > 1 and np.isfinite(top) and top > 0:
+        v = vectors[:, -1] * math.sqrt(top)
+        if np.any(v != 0):
+            return [float(x) for x in v]
+    var = [max(cov[j, j], 0.0) if r[f"hi{j}"] > r[f"lo{j}"] else -1.0 for j in range(d)]
+    widest = max(range(d), key=lambda j: (var[j], -j))
+    sd = math.sqrt(max(var[widest], 0.0))
+    return [(sd if sd > 0 else 1e-12) if j == widest else 0.0 for j in range(d)]
+
+
 class _Fit:
     def __init__(self, df: DataFrame, features, k: int, by, max_iter: int, tol: float):
         self.spark = df.sparkSession
@@ -55,8 +87,10 @@ class _Fit:
         points = df.select(*self.gcols, *self.payload,
                            *[F.col(f).cast("double").alias(x) for f, x in zip(self.feats, self.xcols)],
                            F.lit(1).cast("long").alias(NODE))
-        self.points = _persist_checkpoint(points)
+        self.points = _persist_checkpoint(spread(points))
         self.tag = uuid.uuid4().hex[:10]
+        # Leaves whose split could not separate their points (one child came out empty).
+        self.stuck = set()
 
     # -- SQL helpers -------------------------------------------------------
     def _view(self, df: DataFrame, name: str) -> str:
@@ -78,13 +112,19 @@ class _Fit:
         return f"CAST({v!r} AS {dtype.simpleString()})"
 
     def _centre_source(self, rows) -> str:
-        """The centre rows as an inline VALUES table (kept in the JVM), or a view when large."""
+        """The centre rows as one JSON text literal expanded in SQL, or a view when large.
+
+        A single literal keeps parsing and analysis cheap however many leaves
+        split; Python's float text round-trips exactly through the JSON reader.
+        """
         names = [*self.gcols, NODE, *[f"a{j}" for j in range(self.d)], *[f"b{j}" for j in range(self.d)]]
         if len(rows) > INLINE_ROW_LIMIT:
             return self._view(self._centre_table(rows), "centres") + " c"
         types = [f.dataType for f in self.gfields] + [LongType()] + [DoubleType()] * (2 * self.d)
-        values = ", ".join("(" + ", ".join(self._literal(v, t) for v, t in zip(r, types)) + ")" for r in rows)
-        return f"(VALUES {values}) AS c({', '.join(_q(n) for n in names)})"
+        schema = "array<struct<" + ", ".join(f"{_q(n)}: {t.simpleString()}" for n, t in zip(names, types)) + ">>"
+        payload = json.dumps([dict(zip(names, r)) for r in rows])
+        text = "'" + payload.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return f"(SELECT inline(from_json({text}, '{schema}'))) AS c"
 
     def _centre_table(self, rows) -> DataFrame:
         """(groups..., node, a0.., b0..) rows as a small DataFrame."""
@@ -111,6 +151,7 @@ class _Fit:
         for j in range(self.d):
             aggs += [f"sum(_x{j}) AS s{j}", f"sum(_x{j} * _x{j}) AS q{j}", f"min(_x{j}) AS lo{j}",
                      f"max(_x{j}) AS hi{j}"]
+            aggs += [f"sum(_x{j} * _x{l}) AS c{j}_{l}" for l in range(j + 1, self.d)]
         sql = f"SELECT {self._gsel()}, {NODE}, {', '.join(aggs)} FROM {view} GROUP BY {self._gsel()}, {NODE}"
         return [r.asDict() for r in self.spark.sql(sql).collect()]
 
@@ -119,7 +160,7 @@ class _Fit:
         cview = self._centre_source(rows)
         pview = self._view(self.points, "points")
         sums = ", ".join(f"sum(p._x{j}) AS s{j}" for j in range(self.d))
-        sql = (f"SELECT {self._gsel('p')}, p.{NODE}, {self._side_sql('p', 'c')} AS side, count(*) AS n, {sums} "
+        sql = (f"SELECT /*+ BROADCAST(c) */ {self._gsel('p')}, p.{NODE}, {self._side_sql('p', 'c')} AS side, count(*) AS n, {sums} "
                f"FROM {pview} p JOIN {cview} ON {self._key_eq('p', 'c')} "
                f"GROUP BY {self._gsel('p')}, p.{NODE}, side")
         return self.spark.sql(sql).collect()
@@ -132,7 +173,7 @@ class _Fit:
         keep = ", ".join(f"p.{_q(c)}" for c in [*self.gcols, *self.payload, *self.xcols])
         node = (f"CASE WHEN c.{NODE} IS NULL THEN p.{NODE} "
                 f"ELSE p.{NODE} * 2 + {self._side_sql('p', 'c')} END AS {NODE}")
-        sql = f"SELECT {keep}, {node} FROM {pview} p LEFT JOIN {cview} ON {self._key_eq('p', 'c')}"
+        sql = f"SELECT /*+ BROADCAST(c) */ {keep}, {node} FROM {pview} p LEFT JOIN {cview} ON {self._key_eq('p', 'c')}"
         nxt = _persist_checkpoint(self.spark.sql(sql))
         self.points.unpersist()
         self.points = nxt
@@ -148,7 +189,8 @@ class _Fit:
         for g, leaves in groups.items():
             cnt = len(leaves)
             for r in leaves:
-                r["divisible"] = any(r[f"hi{j}"] > r[f"lo{j}"] for j in range(d))
+                r["divisible"] = (any(r[f"hi{j}"] > r[f"lo{j}"] for j in range(d))
+                                  and (g, r[NODE]) not in self.stuck)
             order = sorted(leaves, key=lambda r: (not r["divisible"], -r["n"], r[NODE]))
             for rank, r in enumerate(order, start=1):
                 n = r["n"]
@@ -157,17 +199,10 @@ class _Fit:
                          sse=max(0.0, sum(r[f"q{j}"] - r[f"s{j}"] * r[f"s{j}"] / n for j in range(d))))
                 if not r["split"]:
                     continue
-                var = []
-                for j in range(d):
-                    v = (r[f"q{j}"] - r[f"s{j}"] ** 2 / n) / (n - 1) if n > 1 else 0.0
-                    # Only axes with two distinct values qualify; that keeps both children non-empty.
-                    var.append(max(v, 0.0) if r[f"hi{j}"] > r[f"lo{j}"] else -1.0)
-                widest = max(range(d), key=lambda j: (var[j], -j))
-                sd = math.sqrt(max(var[widest], 0.0))
-                step = sd if sd > 0 else 1e-12
                 mean = [r[f"s{j}"] / n for j in range(d)]
-                a = [m - (step if j == widest else 0.0) for j, m in enumerate(mean)]
-                b = [m + (step if j == widest else 0.0) for j, m in enumerate(mean)]
+                direction = _principal_axis(r, d, n)
+                a = [m - x for m, x in zip(mean, direction)]
+                b = [m + x for m, x in zip(mean, direction)]
                 centres[(g, r[NODE])] = (a, b)
         return centres
 
@@ -192,6 +227,11 @@ class _Fit:
             centres = nxt
             if shift <= self.tol:
                 break
+        for key in centres:
+            (na, _), (nb, _) = sums[key]
+            if na == 0 or nb == 0:
+                g, node = key
+                self.stuck.update({(g, node * 2), (g, node * 2 + 1)})
         return centres
 
 
