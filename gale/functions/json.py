@@ -49,3 +49,8 @@ def json_int(doc: Column, key: str) -> Column:
     """Value of ``key`` when it is a JSON integer within the int range, else null."""
     v = json_bigint(doc, key)
     return F.when(v.between(INT_MIN, INT_MAX), v.cast("int"))
+
+
+def decode_json(c, schema) -> Column:
+    """JSON text parsed into a struct of ``schema`` (a DDL string or StructType); bad text gives null fields."""
+    return F.from_json(_col(c), schema, {"mode": "PERMISSIVE"})

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gale.functions.parsing import parse_date, parse_truncated_int, parse_utc_timestamp
+from gale.operators.relational import count_where, filter_range, frequent_values, join_tags
 from gale.session import output_dir
+from gale.sources.text import run_sql
 from gale.sources.tables import read_table
 
 QUESTION_COLUMNS = ("id", "creation_date", "closed_date", "deletion_date", "score",
@@ -75,10 +77,10 @@ WHERE q.score > 400 AND q.score < 420"""
 
 def question_tag_report(spark: SparkSession, data_dir: str, low: int = 400, high: int = 420) -> DataFrame:
     """Questions with ``low < score < high`` joined to every tag row of theirs."""
-    q = type_questions(read_table(spark, data_dir, "questions"))
-    q = q.where((F.col("score") > low) & (F.col("score") < high))
-    tags = read_table(spark, data_dir, "question_tags").select(tag_question_id("id").alias("id"), "tag")
-    return q.join(tags, on="id", how="inner").select("id", "tag", "owner_user_id", "creation_date", "score")
+    q = filter_range(type_questions(read_table(spark, data_dir, "questions")), "score", low, high)
+    tags = read_table(spark, data_dir, "question_tags").select("id", "tag")
+    joined = join_tags(q, tags, "id", tag_question_id("id"))
+    return joined.select("id", "tag", "owner_user_id", "creation_date", "score")
 
 
 TAG_COUNT_EQUAL_SQL = "SELECT count(*) AS tag_count FROM question_tags WHERE tag = 'php'"
@@ -87,7 +89,7 @@ TAG_COUNT_EQUAL_SQL = "SELECT count(*) AS tag_count FROM question_tags WHERE tag
 def tag_count_equal(spark: SparkSession, data_dir: str, tag: str = "php") -> DataFrame:
     """Number of tag rows whose tag equals ``tag`` exactly."""
     tags = read_table(spark, data_dir, "question_tags")
-    return tags.where(F.col("tag") == F.lit(tag)).agg(F.count(F.lit(1)).alias("tag_count"))
+    return count_where(tags, F.col("tag") == F.lit(tag), name="tag_count")
 
 
 FREQUENT_TAGS_SQL = r"""
@@ -101,11 +103,10 @@ def frequent_tags(spark: SparkSession, data_dir: str, id_above: int = 100, more_
     tags = read_table(spark, data_dir, "question_tags")
     t = F.trim(F.col("id"))
     qid = F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("decimal(38,0)"))
-    return (tags.where(qid > F.lit(id_above)).groupBy("tag").agg(F.count(F.lit(1)).alias("count"))
-            .where(F.col("count") > more_than).orderBy("count"))
+    return frequent_values(tags, "tag", where=qid > F.lit(id_above), more_than=more_than)
 
 
 def sql_tag_preview(spark: SparkSession, data_dir: str, view: str = "so_tag", n: int = 20) -> DataFrame:
     """Register the tag table as a view and run a SQL preview of ``n`` rows against it."""
-    read_table(spark, data_dir, "question_tags").createOrReplaceTempView(view)
-    return spark.sql(f"SELECT id, tag FROM {view} LIMIT {int(n)}")
+    tags = read_table(spark, data_dir, "question_tags")
+    return run_sql(spark, f"SELECT id, tag FROM {view} LIMIT {int(n)}", **{view: tags})

@@ -20,6 +20,7 @@ from gale.functions.json import encode_json
 from gale.functions.parsing import parse_decimal, parse_reading_time
 from gale.functions.time import epoch_seconds, format_time, micros_between
 from gale.operators.profiling import correlation_matrix, describe_columns
+from gale.operators.relational import distinct_keys, filter_equal
 from gale.session import join_checked, output_dir
 from gale.sources.telemetry import (MEASURES, READING_COLUMNS, model_key, parse_readings,
                                     read_raw_readings, read_turbines)
@@ -88,8 +89,7 @@ TURBINE_READINGS_EXTRACT_SQL = TELEMETRY_INGEST_SQL + " WHERE turbine_id = 1"
 
 def turbine_readings_extract(spark: SparkSession, data_dir: str, turbine: int = 1) -> DataFrame:
     """The parsed readings of one turbine; the id filter reaches the Parquet scan."""
-    raw = read_raw_readings(spark, data_dir).where(F.col("turbine_id") == F.lit(turbine))
-    return parse_readings(raw)
+    return parse_readings(filter_equal(read_raw_readings(spark, data_dir), "turbine_id", turbine))
 
 
 READING_TIME_EPOCH_SQL = f"""
@@ -313,4 +313,4 @@ TURBINE_IDS_SQL = "SELECT DISTINCT turbine_id FROM turbine_readings ORDER BY tur
 
 def turbine_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sorted distinct turbine ids of the readings: the keys that per-turbine jobs cover."""
-    return read_raw_readings(spark, data_dir).select("turbine_id").distinct().orderBy("turbine_id")
+    return distinct_keys(read_raw_readings(spark, data_dir), "turbine_id")

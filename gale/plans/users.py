@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from gale.functions.parsing import parse_strict_int
 from gale.operators.profiling import describe_columns
+from gale.operators.relational import sort_rows
 from gale.session import output_dir
+from gale.sources.text import run_sql, split_fields
 from gale.sources.tables import read_table
 
 USER_COLUMNS = ("user_id", "age", "gender", "occupation", "zip")
@@ -26,7 +28,7 @@ USER_LINES_PARSE_SQL = f"WITH {PARSED_USERS_SQL} SELECT * FROM users"
 
 
 def _fields(lines: DataFrame) -> DataFrame:
-    return lines.select("line", F.split(F.col("line"), r"\|", -1).alias("_f"))
+    return split_fields(lines.select("line"), "|")
 
 
 def _well_formed() -> F.Column:
@@ -65,8 +67,8 @@ OCCUPATION_COUNTS_SQL = f"WITH {PARSED_USERS_SQL} SELECT occupation, count(*) AS
 
 def occupation_counts(spark: SparkSession, data_dir: str, view: str = "users") -> DataFrame:
     """Users per occupation, least common first, in SQL over a registered view."""
-    read_users(spark, data_dir).createOrReplaceTempView(view)
-    return spark.sql(f"SELECT occupation, count(*) AS co FROM {view} GROUP BY occupation ORDER BY co")
+    query = f"SELECT occupation, count(*) AS co FROM {view} GROUP BY occupation ORDER BY co"
+    return run_sql(spark, query, **{view: read_users(spark, data_dir)})
 
 
 def users_describe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,4 +78,4 @@ def users_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def youngest_users(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` youngest users by age (a top-k: no full sort of the table)."""
-    return read_users(spark, data_dir).orderBy(F.col("age").asc()).limit(n)
+    return sort_rows(read_users(spark, data_dir), "age", n)
