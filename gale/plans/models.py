@@ -28,15 +28,21 @@ def _sentences(samples: DataFrame) -> DataFrame:
     return samples.where(F.col("text").isNotNull()).select(split_words("text").alias("words"))
 
 
-def fit_word_vectors(samples: DataFrame, size: int = 3, min_count: int = 0, seed: int = WORD2VEC_SEED):
+def fit_word_vectors(samples: DataFrame, size: int = 3, min_count: int = 0, seed: int = WORD2VEC_SEED,
+                     num_partitions: int | None = None):
     """Skip-gram word vectors over space-split, case-kept sentences.
 
     Sentence order is fixed (sorted by sample id, then text) before fitting,
-    so a rerun on the same data with the same seed gives the same vectors.
+    so a rerun on the same data and seed gives the same vectors.  Tokenising,
+    ordering and the vocabulary count run distributed; MLlib trains in
+    ``num_partitions`` tasks.  The default is one, because MLlib merges the
+    updates of several training tasks in completion order, which makes
+    reruns differ; more partitions trade that repeatability for speed.
     """
     ordered = samples.where(F.col("text").isNotNull()).orderBy("sample_id", "text")
+    parts = num_partitions or 1
     w2v = Word2Vec(vectorSize=size, minCount=min_count, seed=seed, inputCol="words",
-                   outputCol="vector", numPartitions=1)
+                   outputCol="vector", numPartitions=parts)
     return w2v.fit(ordered.select(split_words("text").alias("words")))
 
 

@@ -92,13 +92,14 @@ def export_single_csv(df: DataFrame, directory: str, prefix: str = "sub_",
     """Write ``df`` as one CSV file with a single header line.
 
     The file is named ``<prefix>yyyy-MM-dd-HH-mm.csv`` from ``now`` (default:
-    the local time of the run) and placed in ``directory``.  Rows are
-    funnelled into one task only at the final write, after all other work
-    is done in parallel; the returned value is the file's path.
+    the local time of the run) and placed in ``directory``.  One file has one
+    writer, so rows meet in a single task only at that final write: the
+    shuffle into it keeps every earlier step (reading shards, computing the
+    rows) parallel.  Returns the file's path.
     """
     stamp = (now or _dt.datetime.now()).strftime("%Y-%m-%d-%H-%M")
     staging = _child(directory, f"_{prefix}{stamp}_{uuid.uuid4().hex[:12]}_staging")
-    (df.coalesce(1).write.mode("errorifexists").option("header", "true").options(**_EXACT_TEXT)
+    (df.repartition(1).write.mode("errorifexists").option("header", "true").options(**_EXACT_TEXT)
      .csv(staging))
     target = _child(directory, f"{prefix}{stamp}.csv")
     _rename_single_part(df.sparkSession, staging, target)
