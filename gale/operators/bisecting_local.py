@@ -32,6 +32,7 @@ from pyspark.sql.types import (BooleanType, DoubleType, FloatType, IntegerType,
                                StructField, StructType)
 
 from gale.operators.bisecting import NODE, BisectingFit, _persist_checkpoint, spread
+from gale.session import model_table
 
 MAX_LEVELS = 4096
 # Centre tables up to this many rows are inlined into the SQL text; the
@@ -266,7 +267,7 @@ def fit_with_driver_model(df: DataFrame, features, k: int, by=(), max_iter: int
                                    StructField("size", LongType()), StructField("center", ArrayType(DoubleType()))]
                          + [StructField(f"s{j}", DoubleType()) for j in range(d)]
                          + [StructField(f"q{j}", DoubleType()) for j in range(d)])
-    clusters = spark.createDataFrame(cluster_rows, cschema)
+    clusters = model_table(spark, cluster_rows, cschema)
     keys = fit.gcols + [NODE]
     assigned = fit.points.join(F.broadcast(clusters.select(*keys, "cluster")), on=keys, how="inner")
     assigned = assigned.select(*fit.gcols, *fit.payload,
@@ -279,6 +280,6 @@ def fit_with_driver_model(df: DataFrame, features, k: int, by=(), max_iter: int
     sfields += [StructField("divisible", BooleanType()), StructField("cnt", LongType()),
                 StructField("rank", IntegerType()), StructField("split", BooleanType()),
                 StructField("sse", DoubleType()), StructField("level", IntegerType())]
-    snaps = spark.createDataFrame([tuple(r[f.name] for f in sfields) for r in snapshots], StructType(sfields))
+    snaps = model_table(spark, [tuple(r[f.name] for f in sfields) for r in snapshots], StructType(sfields))
     return BisectingFit(assigned=assigned, clusters=clusters, snapshots=snaps,
-                        groups=fit.gcols, features=fit.feats, k=k)
+                        groups=fit.gcols, features=fit.feats, k=k, model_rows=len(cluster_rows))

@@ -97,8 +97,9 @@ def label_readings(raw: DataFrame, fit: BisectingFit, flags: DataFrame) -> DataF
     (a measure did not parse) get a null label.
     """
     by = fit.groups
+    # The flag table has one row per (group, cluster); the fit proves that bound when it is small.
     fitted = join_small(fit.assigned, flags.select(*by, "cluster", F.col("flagged").alias("label")),
-                        on=by + ["cluster"], how="inner")
+                        on=by + ["cluster"], how="inner", row_bound=fit.model_rows)
     fitted = fitted.select("turbine_id", "reading_time", F.col("label").cast("int"))
     parsed = fitted_measures_complement(raw)
     return fitted.unionByName(parsed)

@@ -95,6 +95,18 @@ def join_checked(big: DataFrame, small: DataFrame, on, how: str = "inner",
     return join_small(big, small, on=on, how=how, row_bound=bounded_rows(small, limit))
 
 
+def model_table(spark: SparkSession, rows, schema) -> DataFrame:
+    """A model-sized table built on the driver, stored once under the checkpoint folder.
+
+    Reading it back gives later plans a file scan in the JVM with real size
+    statistics (so joins against it can be broadcast), instead of a table that
+    re-runs Python workers on every use.
+    """
+    path = _join(checkpoint_root(spark), f"model-{uuid.uuid4().hex}")
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Persist, compute and checkpoint a table, cutting its lineage.
 
