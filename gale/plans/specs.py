@@ -75,7 +75,7 @@ FROM rows GROUP BY turbine_id"""
 
 
 def rotor_band_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per known turbine: readings inside, outside and without a rotor-band verdict."""
+    """Per known turbine: readings inside, outside and without a rotor-band result."""
     rows = readings_with_specs(spark, data_dir)
     inside = F.count(F.when(F.col("in_band") == 1, 1))
     outside = F.count(F.when(F.col("in_band") == 0, 1))
