@@ -74,3 +74,27 @@ def test_upsert_is_independent_of_batching(spark, scratch_dir):
     upsert_daily(spark, read_raw_readings(spark, d), os.path.join(scratch_dir, "a"), 200)
     again = spark.read.parquet(os.path.join(scratch_dir, "a", "current")).drop("reading_month")
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, daily.collect()), key=repr)
+
+
+def test_distance_counts_match_labels(spark, scratch_dir):
+    d = os.path.join(data_root(), "sf0.001")
+    out = os.path.join(scratch_dir, "dist")
+    labels = anomaly.anomaly_labels_by_distance(spark, d, out_dir=out)
+    counts = {r["turbine_id"]: r["anomalies"] for r in spark.read.parquet(f"{out}/anomaly_counts").collect()}
+    ones = {r["turbine_id"]: r["n"] for r in labels.where("label = 1").groupBy("turbine_id")
+            .agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert all(counts.get(t, 0) == n for t, n in ones.items())
+    assert all(n == 0 for t, n in counts.items() if t not in ones)
+    folders = [p for p in os.listdir(f"{out}/labels") if p.startswith("turbine_id_part=")]
+    assert len(folders) == labels.select("turbine_id").distinct().count()
+
+
+def test_stream_labels_cover_later_readings(spark, scratch_dir):
+    from gale.streaming.anomaly import anomaly_labels_stream
+    d = os.path.join(data_root(), "sf0.001")
+    cutoff = "2026-01-01 00:00:00"
+    out = anomaly_labels_stream(spark, d, out_dir=os.path.join(scratch_dir, "stream"), cutoff=cutoff)
+    raw = read_raw_readings(spark, d)
+    later = raw.where(F.col("received_at") >= F.lit(cutoff).cast("timestamp_ntz")).count()
+    assert out.count() == later
+    assert {r["label"] for r in out.select("label").distinct().collect()} <= {0, 1, None}
