@@ -35,13 +35,13 @@ def parse_decimal(c) -> Column:
     sentinels such as ``-9999`` are numbers and pass through.
     """
     t = F.trim(_col(c))
-    value = t.cast("double")
+    value = t.try_cast("double")
     return F.when(t.rlike(DECIMAL_PATTERN) & (F.abs(value) < F.lit(_INF)), value)
 
 
 def _field(t: Column, pos: int, length: int) -> Column:
     """A fixed-position digit field; the shape check before it guarantees digits there."""
-    return F.substring(t, pos, length).cast("int")
+    return F.substring(t, pos, length).try_cast("int")
 
 
 def parse_reading_time(c) -> Column:

@@ -24,7 +24,7 @@ def _numeric_view(df: DataFrame, c: str) -> F.Column:
     if isinstance(field, NumericType):
         return F.col(c).cast("double")
     if isinstance(field, StringType):
-        return F.when(F.col(c).rlike(DECIMAL_PATTERN), F.col(c).cast("double"))
+        return F.when(F.col(c).rlike(DECIMAL_PATTERN), F.col(c).try_cast("double"))
     return F.lit(None).cast("double")
 
 
