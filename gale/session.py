@@ -10,6 +10,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,8 +92,27 @@ def bounded_rows(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> int | No
 
 def join_checked(big: DataFrame, small: DataFrame, on, how: str = "inner",
                  limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join with ``small`` broadcast only after its size is checked."""
-    return join_small(big, small, on=on, how=how, row_bound=bounded_rows(small, limit))
+    """Join with ``small`` broadcast only after its size is checked.
+
+    The small side is often an aggregate of the big table (per-turbine
+    statistics, cluster flags).  It is cached when its size is checked, so
+    the join reuses it instead of recomputing it from the big table; a lost
+    cache block is recomputed from its lineage.
+    """
+    cached = small.persist(StorageLevel.MEMORY_AND_DISK)
+    return join_small(big, cached, on=on, how=how, row_bound=bounded_rows(cached, limit))
+
+
+def store_small(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into Parquet under the shared checkpoint folder and read it back.
+
+    The copy is a plain file scan with real size statistics and no lineage
+    back to the tables it was computed from.
+    """
+    spark = df.sparkSession
+    path = _join(checkpoint_root(spark), f"small-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def model_table(spark: SparkSession, rows, schema) -> DataFrame:
@@ -102,9 +122,7 @@ def model_table(spark: SparkSession, rows, schema) -> DataFrame:
     statistics (so joins against it can be broadcast), instead of a table that
     re-runs Python workers on every use.
     """
-    path = _join(checkpoint_root(spark), f"model-{uuid.uuid4().hex}")
-    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(path)
-    return spark.read.parquet(path)
+    return store_small(spark.createDataFrame(rows, schema).coalesce(1))
 
 
 def materialize(df: DataFrame) -> DataFrame:
