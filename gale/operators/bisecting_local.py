@@ -146,22 +146,27 @@ class _Fit:
         return f"CASE WHEN ({db}) < ({da}) THEN 1 ELSE 0 END"
 
     # -- steps ---------------------------------------------------------------
-    def leaf_stats(self):
-        view = self._view(self.points, "points")
+    def _leaf_aggs(self, alias: str = "") -> str:
+        """Count, sums, squares, ranges and cross sums: everything a leaf's statistics need."""
+        x = (lambda j: f"{alias}._x{j}") if alias else (lambda j: f"_x{j}")
         aggs = ["count(*) AS n"]
         for j in range(self.d):
-            aggs += [f"sum(_x{j}) AS s{j}", f"sum(_x{j} * _x{j}) AS q{j}", f"min(_x{j}) AS lo{j}",
-                     f"max(_x{j}) AS hi{j}"]
-            aggs += [f"sum(_x{j} * _x{l}) AS c{j}_{l}" for l in range(j + 1, self.d)]
-        sql = f"SELECT {self._gsel()}, {NODE}, {', '.join(aggs)} FROM {view} GROUP BY {self._gsel()}, {NODE}"
+            aggs += [f"sum({x(j)}) AS s{j}", f"sum({x(j)} * {x(j)}) AS q{j}", f"min({x(j)}) AS lo{j}",
+                     f"max({x(j)}) AS hi{j}"]
+            aggs += [f"sum({x(j)} * {x(l)}) AS c{j}_{l}" for l in range(j + 1, self.d)]
+        return ", ".join(aggs)
+
+    def leaf_stats(self):
+        view = self._view(self.points, "points")
+        sql = f"SELECT {self._gsel()}, {NODE}, {self._leaf_aggs()} FROM {view} GROUP BY {self._gsel()}, {NODE}"
         return [r.asDict() for r in self.spark.sql(sql).collect()]
 
     def lloyd_round(self, centres: dict):
         rows = [(*g, node, *a, *b) for (g, node), (a, b) in centres.items()]
         cview = self._centre_source(rows)
         pview = self._view(self.points, "points")
-        sums = ", ".join(f"sum(p._x{j}) AS s{j}" for j in range(self.d))
-        sql = (f"SELECT /*+ BROADCAST(c) */ {self._gsel('p')}, p.{NODE}, {self._side_sql('p', 'c')} AS side, count(*) AS n, {sums} "
+        sql = (f"SELECT /*+ BROADCAST(c) */ {self._gsel('p')}, p.{NODE}, {self._side_sql('p', 'c')} AS side, "
+               f"{self._leaf_aggs('p')} "
                f"FROM {pview} p JOIN {cview} ON {self._key_eq('p', 'c')} "
                f"GROUP BY {self._gsel('p')}, p.{NODE}, side")
         return self.spark.sql(sql).collect()
@@ -207,33 +212,46 @@ class _Fit:
                 centres[(g, r[NODE])] = (a, b)
         return centres
 
-    def iterate(self, centres: dict) -> dict:
-        for _ in range(self.max_iter):
-            sums = defaultdict(lambda: [[0, [0.0] * self.d], [0, [0.0] * self.d]])
-            for r in self.lloyd_round(centres):
+    def iterate(self, centres: dict):
+        """Lloyd rounds for every splitting leaf.
+
+        Returns the centres of the last assignment step and the statistics of
+        the children that assignment makes (as leaf-statistics rows), so the
+        next level needs no separate statistics pass.
+        """
+        d = self.d
+        for it in range(self.max_iter):
+            rows = self.lloyd_round(centres)
+            sides = defaultdict(dict)
+            for r in rows:
                 key = (tuple(r[g] for g in self.gcols), r[NODE])
-                sums[key][r["side"]] = [r["n"], [r[f"s{j}"] for j in range(self.d)]]
+                sides[key][r["side"]] = r.asDict()
             shift = 0.0
             nxt = {}
             for key, (a, b) in centres.items():
-                (na, sa), (nb, sb) = sums[key]
-                if na > 0 and nb > 0:
-                    a2 = [x / na for x in sa]
-                    b2 = [x / nb for x in sb]
+                ra, rb = sides[key].get(0), sides[key].get(1)
+                if ra and rb:
+                    a2 = [ra[f"s{j}"] / ra["n"] for j in range(d)]
+                    b2 = [rb[f"s{j}"] / rb["n"] for j in range(d)]
                     if a2 != b2:
                         shift = max(shift, *[abs(x - y) for x, y in zip(a2, a)],
                                     *[abs(x - y) for x, y in zip(b2, b)])
                         a, b = a2, b2
                 nxt[key] = (a, b)
-            centres = nxt
-            if shift <= self.tol:
+            if shift <= self.tol or it == self.max_iter - 1:
                 break
+            centres = nxt
+        children = []
         for key in centres:
-            (na, _), (nb, _) = sums[key]
-            if na == 0 or nb == 0:
-                g, node = key
+            g, node = key
+            for side, r in sides[key].items():
+                child = dict(r)
+                child.pop("side")
+                child[NODE] = node * 2 + side
+                children.append(child)
+            if len(sides[key]) < 2:
                 self.stuck.update({(g, node * 2), (g, node * 2 + 1)})
-        return centres
+        return centres, children
 
 
 def fit_with_driver_model(df: DataFrame, features, k: int, by=(), max_iter: int = 20,
@@ -243,13 +261,18 @@ def fit_with_driver_model(df: DataFrame, features, k: int, by=(), max_iter: int
     d = fit.d
     snapshots = []
     level = 0
+    stats = fit.leaf_stats()
+    raw_fields = list(stats[0].keys()) if stats else []
     while True:
-        stats = fit.leaf_stats()
         centres = fit.plan_level(stats, level)
         snapshots.extend(stats)
         if not centres or level >= MAX_LEVELS:
             break
-        fit.advance(fit.iterate(centres))
+        final, children = fit.iterate(centres)
+        fit.advance(final)
+        kept = [{f: r[f] for f in raw_fields} for r in stats
+                if (tuple(r[g] for g in fit.gcols), r[NODE]) not in centres]
+        stats = kept + [{f: c[f] for f in raw_fields} for c in children]
         level += 1
 
     gtypes = [StructField(f.name, f.dataType) for f in fit.gfields]
