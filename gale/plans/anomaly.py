@@ -114,7 +114,11 @@ def fitted_measures_complement(raw: DataFrame) -> DataFrame:
 
 def anomaly_labels_global(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           k: int = 48, ratio: float = 1.0) -> DataFrame:
-    """Fleet-wide labels; also written as headerless CSV, replacing ``out_dir``."""
+    """Fleet-wide labels; also written as headerless CSV, replacing ``out_dir``.
+
+    The returned labels are cached (written and returned from one
+    computation); call ``unpersist()`` on them when done.
+    """
     raw = read_raw_readings(spark, data_dir)
     fit = fit_clusters(raw, k, per_turbine=False)
     labels = label_readings(raw, fit, cluster_flags(fit, k, ratio, "density")).persist(StorageLevel.MEMORY_AND_DISK)
@@ -124,7 +128,10 @@ def anomaly_labels_global(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def anomaly_labels_by_density(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                               k: int = 12, ratio: float = 1.2) -> DataFrame:
-    """Per-turbine density-rule labels; one CSV folder per turbine under ``out_dir``."""
+    """Per-turbine density-rule labels; one CSV folder per turbine under ``out_dir``.
+
+    The returned labels are cached; call ``unpersist()`` on them when done.
+    """
     raw = read_raw_readings(spark, data_dir)
     fit = fit_clusters(raw, k, per_turbine=True)
     labels = label_readings(raw, fit, cluster_flags(fit, k, ratio, "density")).persist(StorageLevel.MEMORY_AND_DISK)
@@ -137,7 +144,8 @@ def anomaly_labels_by_distance(spark: SparkSession, data_dir: str, out_dir: str
     """Per-turbine distance-rule labels, CSV per turbine, plus anomaly counts.
 
     The counts (turbine_id, anomalies: fitted readings labelled 1, 0 when
-    none) are written as Parquet to ``<out_dir>/anomaly_counts``.
+    none) are written as Parquet to ``<out_dir>/anomaly_counts``.  The
+    returned labels are cached; call ``unpersist()`` on them when done.
     """
     raw = read_raw_readings(spark, data_dir)
     fit = fit_clusters(raw, k, per_turbine=True)
