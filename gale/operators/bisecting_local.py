@@ -208,32 +208,45 @@ class _Fit:
         return centres
 
     def iterate(self, centres: dict) -> dict:
+        """Lloyd rounds for every splitting leaf; each leaf stops on its own.
+
+        A leaf leaves the rounds once its own centres move by at most the
+        tolerance (or after ``max_iter`` rounds), so how many rounds a leaf gets
+        depends only on its rows, never on other groups still converging.
+        Later rounds join only the active leaves and aggregate fewer rows.
+        """
+        final = {}
+        empty = {}
+        active = dict(centres)
         for _ in range(self.max_iter):
+            if not active:
+                break
             sums = defaultdict(lambda: [[0, [0.0] * self.d], [0, [0.0] * self.d]])
-            for r in self.lloyd_round(centres):
+            for r in self.lloyd_round(active):
                 key = (tuple(r[g] for g in self.gcols), r[NODE])
                 sums[key][r["side"]] = [r["n"], [r[f"s{j}"] for j in range(self.d)]]
-            shift = 0.0
-            nxt = {}
-            for key, (a, b) in centres.items():
+            still = {}
+            for key, (a, b) in active.items():
                 (na, sa), (nb, sb) = sums[key]
+                empty[key] = na == 0 or nb == 0
+                shift = 0.0
                 if na > 0 and nb > 0:
                     a2 = [x / na for x in sa]
                     b2 = [x / nb for x in sb]
                     if a2 != b2:
-                        shift = max(shift, *[abs(x - y) for x, y in zip(a2, a)],
-                                    *[abs(x - y) for x, y in zip(b2, b)])
+                        shift = max(*[abs(x - y) for x, y in zip(a2, a)], *[abs(x - y) for x, y in zip(b2, b)])
                         a, b = a2, b2
-                nxt[key] = (a, b)
-            centres = nxt
-            if shift <= self.tol:
-                break
-        for key in centres:
-            (na, _), (nb, _) = sums[key]
-            if na == 0 or nb == 0:
+                if shift <= self.tol:
+                    final[key] = (a, b)
+                else:
+                    still[key] = (a, b)
+            active = still
+        final.update(active)
+        for key, was_empty in empty.items():
+            if was_empty:
                 g, node = key
                 self.stuck.update({(g, node * 2), (g, node * 2 + 1)})
-        return centres
+        return final
 
 
 def fit_with_driver_model(df: DataFrame, features, k: int, by=(), max_iter: int = 20,
