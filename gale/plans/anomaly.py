@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from gale.operators.bisecting import BisectingFit, bisecting_kmeans, cost_for_k
 from gale.operators.scaling import scale_features
 from gale.operators.scoring import density_scores, distance_scores, flag_clusters
+from gale.plans.telemetry import PARSED_READINGS_SQL
 from gale.session import bounded_rows, join_small, output_dir
 from gale.sources.csv import write_csv, write_csv_by_key
 from gale.sources.telemetry import MEASURES, fitted_measures, parse_readings, read_raw_readings
@@ -47,6 +48,21 @@ def scaled_readings(raw: DataFrame, by=(), group_count: int | None = None) -> Da
                          *[F.col(f"_scaled_{m}").alias(_RENAME[m]) for m in MEASURES])
 
 
+def _scaled_sql(partition: str) -> str:
+    over = f"OVER (PARTITION BY {partition})" if partition else "OVER ()"
+    cols = []
+    for m, name in zip(MEASURES, SCALED):
+        s = f"stddev_samp({m}) {over}"
+        cols.append(f"CASE WHEN {s} IS NULL OR {s} = 0 OR isnan({s}) THEN 0 ELSE {m} / {s} END AS {name}")
+    return (f"WITH {PARSED_READINGS_SQL}, fitted AS (SELECT * FROM parsed WHERE wind_speed IS NOT NULL "
+            f"AND power IS NOT NULL AND rotor_speed IS NOT NULL) "
+            f"SELECT turbine_id, reading_time, {', '.join(cols)} FROM fitted")
+
+
+SCALED_FEATURES_GLOBAL_SQL = _scaled_sql("")
+SCALED_FEATURES_BY_TURBINE_SQL = _scaled_sql("turbine_id")
+
+
 def scaled_features_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fitted reading's measures divided by the fleet's sample deviations."""
     return scaled_readings(read_raw_readings(spark, data_dir))

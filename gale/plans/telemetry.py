@@ -157,6 +157,22 @@ def turbine_reading_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CORRELATION_VARIABLES = ("turbine_id", "time", "wind_speed", "power", "rotor_speed")
 
+TELEMETRY_CORRELATION_SQL = f"""
+WITH {PARSED_READINGS_SQL},
+v AS (SELECT CAST(turbine_id AS DOUBLE) AS turbine_id, CAST(epoch(reading_ts) AS DOUBLE) AS time,
+             wind_speed, power, rotor_speed FROM parsed
+      WHERE reading_ts IS NOT NULL AND wind_speed IS NOT NULL AND power IS NOT NULL AND rotor_speed IS NOT NULL),
+long AS (SELECT a.name AS a, b.name AS b, a.x AS xa, b.x AS xb FROM
+         (SELECT row_number() OVER () AS rid, * FROM v) r,
+         LATERAL (VALUES ('turbine_id', r.turbine_id), ('time', r.time), ('wind_speed', r.wind_speed),
+                         ('power', r.power), ('rotor_speed', r.rotor_speed)) AS a(name, x),
+         LATERAL (VALUES ('turbine_id', r.turbine_id), ('time', r.time), ('wind_speed', r.wind_speed),
+                         ('power', r.power), ('rotor_speed', r.rotor_speed)) AS b(name, x))
+SELECT a, b, CASE WHEN count(*) < 2 OR stddev_samp(xa) = 0 OR stddev_samp(xb) = 0 THEN NULL
+                  WHEN a = b THEN 1.0
+                  ELSE greatest(-1.0, least(1.0, covar_samp(xa, xb) / (stddev_samp(xa) * stddev_samp(xb)))) END AS r
+FROM long GROUP BY a, b"""
+
 
 def telemetry_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of turbine id, reading time (epoch) and the measures, 25 rows."""

@@ -5,13 +5,16 @@ import os
 import pytest
 
 from conftest import data_root, duckdb_rows, multiset
-from gale.plans import grid, profiles, questions, specs, telemetry, upsert, users
+from gale.plans import anomaly, grid, profiles, questions, specs, telemetry, upsert, users
 from gale.streaming import word_counts
 
 CASES = [
     (telemetry.telemetry_ingest, telemetry.TELEMETRY_INGEST_SQL),
     (telemetry.turbine_readings_extract, telemetry.TURBINE_READINGS_EXTRACT_SQL),
     (telemetry.turbine_ids, telemetry.TURBINE_IDS_SQL),
+    (telemetry.telemetry_correlation, telemetry.TELEMETRY_CORRELATION_SQL),
+    (anomaly.scaled_features_global, anomaly.SCALED_FEATURES_GLOBAL_SQL),
+    (anomaly.scaled_features_by_turbine, anomaly.SCALED_FEATURES_BY_TURBINE_SQL),
     (telemetry.reading_time_epoch, telemetry.READING_TIME_EPOCH_SQL),
     (telemetry.received_time_text, telemetry.RECEIVED_TIME_TEXT_SQL),
     (telemetry.turbine_reading_stats, telemetry.TURBINE_READING_STATS_SQL),
