@@ -75,7 +75,8 @@ def shard_cuts(rows: DataFrame, shards: int) -> list[int]:
         if not near.any():
             low, high = _greedy(ends, least, shards), _flowing(ends, divisible, whole, shards)
             for a, b in zip(low, high, strict=True):
-                near |= divisible & (ends[1:] > a) & (ends[:-1] < b)
+                between = (ends[1:] > a) & (ends[:-1] < b)
+                near |= between & (divisible & between).any()
         finer = _summary(rows.where(_within(pieces, near)), bits)
         pieces = np.concatenate([pieces[~near], finer])
         pieces = pieces[np.argsort(pieces[:, 0])]
