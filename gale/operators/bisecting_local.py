@@ -1,7 +1,7 @@
 """Grouped bisecting k-means with the model (centres and leaf statistics) on the driver.
 
-Used when groups x k is proven small.  The rows never leave the executors:
-they are checkpointed once per level with their current leaf, and every
+Fits one batch of groups whose groups x k is bounded.  The rows never leave the
+executors: they are checkpointed once per level with their current leaf, and every
 Lloyd round is one SQL aggregation that joins the rows to a small table of
 candidate centres and sums them per (group, leaf, side).  Only those sums
 (at most groups x k rows) reach the driver, which computes the new centres,
@@ -28,8 +28,7 @@ from collections import defaultdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (BooleanType, DoubleType, FloatType, IntegerType, LongType, StringType,
-                               StructField, StructType)
+from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from gale.operators.bisecting import NODE, BisectingFit, _persist_checkpoint, spread
 from gale.session import model_table
@@ -92,6 +91,8 @@ class _Fit:
         self.tag = uuid.uuid4().hex[:10]
         # Leaves whose split could not separate their points (one child came out empty).
         self.stuck = set()
+        # First of the two node ids of each split leaf's children, parents by node, and each group's next free id.
+        self.children, self.parents, self.free = {}, {}, defaultdict(lambda: 2)
 
     # -- SQL helpers -------------------------------------------------------
     def _view(self, df: DataFrame, name: str) -> str:
@@ -103,25 +104,16 @@ class _Fit:
         pre = f"{alias}." if alias else ""
         return ", ".join(pre + _q(g) for g in self.gcols)
 
-    def _literal(self, v, dtype) -> str:
-        if v is None:
-            return f"CAST(NULL AS {dtype.simpleString()})"
-        if isinstance(dtype, StringType):
-            return "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
-        if isinstance(dtype, (DoubleType, FloatType)):
-            return f"CAST({float(v)!r} AS DOUBLE)" if not math.isfinite(v) else f"{float(v)!r}D"
-        return f"CAST({v!r} AS {dtype.simpleString()})"
-
     def _centre_source(self, rows) -> str:
         """The centre rows as one JSON text literal expanded in SQL, or a view when large.
 
         A single literal keeps parsing and analysis cheap however many leaves
         split; Python's float text round-trips exactly through the JSON reader.
         """
-        names = [*self.gcols, NODE, *[f"a{j}" for j in range(self.d)], *[f"b{j}" for j in range(self.d)]]
+        names = [*self.gcols, NODE, "child", *[f"a{j}" for j in range(self.d)], *[f"b{j}" for j in range(self.d)]]
         if len(rows) > INLINE_ROW_LIMIT:
             return self._view(self._centre_table(rows), "centres") + " c"
-        types = [f.dataType for f in self.gfields] + [LongType()] + [DoubleType()] * (2 * self.d)
+        types = [f.dataType for f in self.gfields] + [LongType()] * 2 + [DoubleType()] * (2 * self.d)
         schema = "array<struct<" + ", ".join(f"{_q(n)}: {t.simpleString()}" for n, t in zip(names, types)) + ">>"
         payload = json.dumps([dict(zip(names, r)) for r in rows])
         text = "'" + payload.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -129,7 +121,7 @@ class _Fit:
 
     def _centre_table(self, rows) -> DataFrame:
         """(groups..., node, a0.., b0..) rows as a small DataFrame."""
-        fields = [StructField(f.name, f.dataType) for f in self.gfields] + [StructField(NODE, LongType())]
+        fields = [StructField(f.name, f.dataType) for f in self.gfields] + [StructField(NODE, LongType()), StructField("child", LongType())]
         fields += [StructField(f"a{j}", DoubleType()) for j in range(self.d)]
         fields += [StructField(f"b{j}", DoubleType()) for j in range(self.d)]
         return self.spark.createDataFrame(rows, StructType(fields))
@@ -157,7 +149,7 @@ class _Fit:
         return [r.asDict() for r in self.spark.sql(sql).collect()]
 
     def lloyd_round(self, centres: dict):
-        rows = [(*g, node, *a, *b) for (g, node), (a, b) in centres.items()]
+        rows = [(*g, node, self.children[g, node], *a, *b) for (g, node), (a, b) in centres.items()]
         cview = self._centre_source(rows)
         pview = self._view(self.points, "points")
         sums = ", ".join(f"sum(p._x{j}) AS s{j}" for j in range(self.d))
@@ -168,12 +160,12 @@ class _Fit:
 
     def advance(self, centres: dict) -> None:
         """Move every row of a split leaf to its nearer child; checkpoint the rows."""
-        rows = [(*g, node, *a, *b) for (g, node), (a, b) in centres.items()]
+        rows = [(*g, node, self.children[g, node], *a, *b) for (g, node), (a, b) in centres.items()]
         cview = self._centre_source(rows)
         pview = self._view(self.points, "points")
         keep = ", ".join(f"p.{_q(c)}" for c in [*self.gcols, *self.payload, *self.xcols])
         node = (f"CASE WHEN c.{NODE} IS NULL THEN p.{NODE} "
-                f"ELSE p.{NODE} * 2 + {self._side_sql('p', 'c')} END AS {NODE}")
+                f"ELSE c.child + {self._side_sql('p', 'c')} END AS {NODE}")
         sql = f"SELECT /*+ BROADCAST(c) */ {keep}, {node} FROM {pview} p LEFT JOIN {cview} ON {self._key_eq('p', 'c')}"
         nxt = _persist_checkpoint(self.spark.sql(sql))
         self.points.unpersist()
@@ -195,7 +187,7 @@ class _Fit:
             order = sorted(leaves, key=lambda r: (not r["divisible"], -r["n"], r[NODE]))
             for rank, r in enumerate(order, start=1):
                 n = r["n"]
-                r.update(cnt=cnt, rank=rank, level=level,
+                r.update(cnt=cnt, rank=rank, level=level, parent=self.parents.get((g, r[NODE])),
                          split=bool(r["divisible"] and rank <= self.k - cnt),
                          sse=max(0.0, sum(r[f"q{j}"] - r[f"s{j}"] * r[f"s{j}"] / n for j in range(d))))
                 if not r["split"]:
@@ -205,6 +197,9 @@ class _Fit:
                 a = [m - x for m, x in zip(mean, direction)]
                 b = [m + x for m, x in zip(mean, direction)]
                 centres[(g, r[NODE])] = (a, b)
+                first = self.children[g, r[NODE]] = self.free[g]
+                self.free[g] += 2
+                self.parents[g, first] = self.parents[g, first + 1] = r[NODE]
         return centres
 
     def iterate(self, centres: dict) -> dict:
@@ -244,8 +239,8 @@ class _Fit:
         final.update(active)
         for key, was_empty in empty.items():
             if was_empty:
-                g, node = key
-                self.stuck.update({(g, node * 2), (g, node * 2 + 1)})
+                first = self.children[key]
+                self.stuck.update({(key[0], first), (key[0], first + 1)})
         return final
 
 
@@ -286,7 +281,7 @@ def fit_with_driver_model(df: DataFrame, features, k: int, by=(), max_iter: int
     assigned = assigned.select(*fit.gcols, *fit.payload,
                                *[F.col(x).alias(f) for x, f in zip(fit.xcols, fit.feats)], NODE, "cluster")
 
-    sfields = gtypes + [StructField(NODE, LongType()), StructField("n", LongType())]
+    sfields = gtypes + [StructField(NODE, LongType()), StructField("parent", LongType()), StructField("n", LongType())]
     for j in range(d):
         sfields += [StructField(f"s{j}", DoubleType()), StructField(f"q{j}", DoubleType()),
                     StructField(f"lo{j}", DoubleType()), StructField(f"hi{j}", DoubleType())]
