@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 
 
@@ -36,8 +37,21 @@ def commit_batch(df: DataFrame, root: str, batch_id: int) -> bool:
     df.write.mode("errorifexists").parquet(staging)
     _, staging_path = _fs(spark, staging)
     fs.mkdirs(target_path.getParent())
-    if fs.rename(staging_path, target_path):
+    if _rename_new(spark, staging_path, target_path):
         return True
     # Another attempt committed first; the staging folder is this attempt's own.
     fs.delete(staging_path, True)
     return False
+
+
+def _rename_new(spark, source, target) -> bool:
+    """Rename a folder unless the target exists; a plain rename would move it inside that folder."""
+    hadoop, gateway = spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext._gateway
+    files = hadoop.FileContext.getFileContext(source.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        files.rename(source, target, gateway.new_array(getattr(hadoop, "Options$Rename"), 0))
+    except Py4JJavaError as error:
+        if "FileAlreadyExists" in error.java_exception.getClass().getName():
+            return False
+        raise
+    return True

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gale.plans.telemetry import _quarantine_rows
+from gale.plans.telemetry import unparsed_readings
 from gale.session import output_dir
 from gale.sources.streams import stream_table
 from gale.sources.telemetry import READING_COLUMNS, parse_readings
@@ -26,7 +26,7 @@ def run_telemetry_stream(raw: DataFrame, out_dir: str, trigger: dict | None = No
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         commit_batch(parse_readings(batch), f"{out_dir}/readings", batch_id)
-        commit_batch(_quarantine_rows(batch), f"{out_dir}/quarantine", batch_id)
+        commit_batch(unparsed_readings(batch), f"{out_dir}/quarantine", batch_id)
         batch.unpersist()
 
     return (raw.writeStream.foreachBatch(write)

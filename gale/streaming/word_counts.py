@@ -1,12 +1,9 @@
 """Word counts per one-second batch of arrival, over a line stream.
 
-Lines are read as a stream.  Redelivered lines (same ``line_id``, same
-arrival) are dropped with ``dropDuplicatesWithinWatermark``, whose state
-expires behind an event-time watermark on ``arrived_at`` and so stays
-bounded.  Each micro-batch counts (second of arrival, word) pairs and commits
-them exactly once (``gale.streaming.commit``).  A second of arrival may span
-two micro-batches, so the result sums the committed partial counts; counts
-never carry over from one second to the next.
+Each micro-batch commits its lines' words once (``gale.streaming.commit``),
+with the id of the line.  A line may be delivered again, in any later batch, and
+lines may arrive in any order and however late: reading the counts keeps one
+copy of each line id, so nothing is lost and nothing counts twice.
 """
 
 from __future__ import annotations
@@ -31,33 +28,30 @@ words AS (
 SELECT batch_start, word, count(*) AS count FROM words GROUP BY batch_start, word"""
 
 
-def batch_word_counts(lines: DataFrame) -> DataFrame:
-    """(batch_start, word, count) of a set of lines; batch_start is the arrival second."""
-    words = lines.select(truncate_to_second("arrived_at").alias("batch_start"),
-                         F.explode(split_words("line")).alias("word"))
-    return words.groupBy("batch_start", "word").agg(F.count(F.lit(1)).alias("count"))
+def words_by_line(lines: DataFrame) -> DataFrame:
+    """line_id, the second of arrival, and the line's words."""
+    return lines.select("line_id", truncate_to_second("arrived_at").alias("batch_start"), split_words("line").alias("words"))
 
 
-def run_word_count_stream(lines: DataFrame, out_dir: str, trigger: dict | None = None,
-                          late_tolerance: str = "10 minutes"):
-    """Start the stream; partial counts go to ``<out_dir>/counts``, progress to ``<out_dir>/checkpoint``."""
-    # Watermarks need a zoned timestamp; the cast keeps the order of arrival times.
-    deduped = (lines.withColumn("_event_time", F.col("arrived_at").cast("timestamp"))
-               .withWatermark("_event_time", late_tolerance)
-               .dropDuplicatesWithinWatermark(["line_id"]))
+def count_words(words: DataFrame) -> DataFrame:
+    """(batch_start, word, count) of ``words_by_line`` rows, each line id counting once."""
+    return (words.dropDuplicates(["line_id"]).select("batch_start", F.explode("words").alias("word"))
+            .groupBy("batch_start", "word").agg(F.count(F.lit(1)).alias("count")))
 
+
+def run_word_count_stream(lines: DataFrame, out_dir: str, trigger: dict | None = None):
+    """Start the stream; words go to ``<out_dir>/words``, progress to ``<out_dir>/checkpoint``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        commit_batch(batch_word_counts(batch), f"{out_dir}/counts", batch_id)
+        commit_batch(words_by_line(batch), f"{out_dir}/words", batch_id)
 
-    return (deduped.writeStream.foreachBatch(write)
+    return (lines.writeStream.foreachBatch(write)
             .option("checkpointLocation", f"{out_dir}/checkpoint")
             .trigger(**(trigger or {"processingTime": "1 second"})).start())
 
 
 def read_word_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Committed counts summed per (batch_start, word)."""
-    parts = spark.read.parquet(f"{out_dir}/counts")
-    return parts.groupBy("batch_start", "word").agg(F.sum("count").cast("long").alias("count"))
+    """Counts per (batch_start, word) over all committed lines."""
+    return count_words(spark.read.parquet(f"{out_dir}/words"))
 
 
 def stream_word_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from conftest import data_root
 from gale.plans.telemetry import telemetry_ingest
 from gale.streaming.commit import commit_batch
 from gale.streaming.telemetry import read_ingested, run_telemetry_stream
-from gale.streaming.word_counts import batch_word_counts, read_word_counts, run_word_count_stream
+from gale.streaming.word_counts import count_words, read_word_counts, run_word_count_stream, words_by_line
 
 
 def _split_table(src: str, dst_dir: str, parts: int) -> list:
@@ -25,7 +25,7 @@ def _split_table(src: str, dst_dir: str, parts: int) -> list:
     return paths
 
 
-def test_word_counts_survive_restart(spark, scratch_dir):
+def test_word_counts_survive_restart_disorder_and_redelivery(spark, scratch_dir):
     src = os.path.join(data_root(), "sf0.001", "stream_lines.parquet")
     staged = os.path.join(scratch_dir, "staged")
     inbox = os.path.join(scratch_dir, "inbox")
@@ -39,16 +39,16 @@ def test_word_counts_survive_restart(spark, scratch_dir):
         lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(inbox)
         run_word_count_stream(lines, out, trigger={"availableNow": True}).awaitTermination()
 
-    for f in files[:2]:
-        shutil.copy(f, inbox)
-    run()
-    for f in files[2:]:
+    # Newest lines first, one file per micro-batch, and the first file delivered again in a later batch.
+    for f in reversed(files):
         shutil.copy(f, inbox)
+        run()
+    shutil.copy(files[-1], os.path.join(inbox, "again.parquet"))
     run()
     run()  # nothing new: no batch is written twice
     got = {(r["batch_start"], r["word"]): r["count"] for r in read_word_counts(spark, out).collect()}
-    lines = spark.read.parquet(src).dropDuplicates(["line_id"])
-    expected = {(r["batch_start"], r["word"]): r["count"] for r in batch_word_counts(lines).collect()}
+    lines = spark.read.parquet(src)
+    expected = {(r["batch_start"], r["word"]): r["count"] for r in count_words(words_by_line(lines)).collect()}
     assert got == expected
 
 
