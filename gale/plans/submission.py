@@ -31,5 +31,5 @@ def merge_label_shards(spark: SparkSession, root: str, out_dir: str, keys=None,
 
 def read_submission(spark: SparkSession, path: str) -> DataFrame:
     """A merged submission file read back with its header."""
-    return spark.read.schema(LABEL_SCHEMA).option("header", "true").csv(path).select(
+    return spark.read.schema(LABEL_SCHEMA).option("header", "true").option("escape", '"').csv(path).select(
         F.col("turbine_id"), F.col("reading_time"), F.col("label"))

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-_EXACT_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Blanks stay, and a quote inside a quoted value is doubled, as is standard.
+_EXACT_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'}
 
 
 def string_schema(names) -> StructType:
@@ -44,30 +45,19 @@ def write_csv(df: DataFrame, path: str, header: bool = False) -> None:
     writer.csv(path)
 
 
-def write_csv_by_key(df: DataFrame, path: str, key: str, folder: str | None = None,
-                     spread: int = 16) -> None:
+def write_csv_by_key(df: DataFrame, path: str, key: str, folder: str | None = None) -> None:
     """Write one headerless CSV folder per value of ``key`` under ``path``.
 
     Folders are named ``<folder>=<value>`` (``folder`` defaults to
     ``<key>_part``).  Only the keys present in ``df`` are replaced; other
     folders stay.  The key also stays in every row: the folder column is a
-    copy of it.  Rows are spread over ``spread`` writers per key, so a hot key
-    is not written by one task.
+    copy of it.
     """
     folder = folder or f"{key}_part"
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        writer = (df.withColumn(folder, F.col(key))
-                  .repartition(F.col(folder),
-                               F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread)))
-                  .write.mode("overwrite").partitionBy(folder).option("header", "false"))
-        for k, v in _EXACT_TEXT.items():
-            writer = writer.option(k, v)
-        writer.csv(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    # Rebalancing sizes the writers by bytes: a hot key gets as many as it fills, small keys share one.
+    (df.withColumn(folder, F.col(key)).hint("rebalance", F.col(folder))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(folder)
+     .option("header", "false").options(**_EXACT_TEXT).csv(path))
 
 
 def read_csv_shards(spark: SparkSession, root: str, schema: StructType, key: str,
@@ -87,6 +77,17 @@ def read_csv_shards(spark: SparkSession, root: str, schema: StructType, key: str
     return df.drop(folder)
 
 
+def export_csv_parts(df: DataFrame, directory: str, prefix: str = "sub_", now: _dt.datetime | None = None) -> str:
+    """Write ``df`` as a folder of CSV parts, each with the header line, by as many tasks as ``df`` has.
+
+    The folder is named as the file of ``export_single_csv`` without ``.csv``
+    and must not exist.  Returns its path.
+    """
+    target = _child(directory, prefix + (now or _dt.datetime.now()).strftime("%Y-%m-%d-%H-%M"))
+    df.write.mode("errorifexists").option("header", "true").options(**_EXACT_TEXT).csv(target)
+    return target
+
+
 def export_single_csv(df: DataFrame, directory: str, prefix: str = "sub_",
                       now: _dt.datetime | None = None) -> str:
     """Write ``df`` as one CSV file with a single header line.

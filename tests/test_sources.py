@@ -5,7 +5,8 @@ import os
 
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from gale.sources.csv import export_single_csv, read_csv_positional, read_csv_shards, write_csv_by_key
+from gale.sources.csv import (export_csv_parts, export_single_csv, read_csv_positional, read_csv_shards, write_csv,
+                              write_csv_by_key)
 
 
 def test_positional_read_ignores_header_names(spark, scratch_dir):
@@ -16,6 +17,25 @@ def test_positional_read_ignores_header_names(spark, scratch_dir):
     assert [tuple(r) for r in rows] == [("1", " padded ", "x"), ("2", None, "q,uoted")]
 
 
+def test_quotes_and_backslashes_survive(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "quotes.csv")
+    with open(path, "w") as f:
+        f.write('c1,c2\n"say ""hi"", ok",a\\b\n"x,""y""","\\"\n')
+    rows = [tuple(r) for r in read_csv_positional(spark, path, ["a", "b"]).collect()]
+    assert rows == [('say "hi", ok', "a\\b"), ('x,"y"', "\\")]
+    write_csv(spark.createDataFrame(rows, "a string, b string"), os.path.join(scratch_dir, "again"))
+    again = read_csv_positional(spark, os.path.join(scratch_dir, "again"), ["a", "b"], header=False)
+    assert sorted(map(tuple, again.collect())) == sorted(rows)
+
+
+def test_export_in_parts(spark, scratch_dir):
+    df = spark.range(50).repartition(4)
+    path = export_csv_parts(df, scratch_dir, now=dt.datetime(2026, 3, 4, 5, 6))
+    assert os.path.basename(path) == "sub_2026-03-04-05-06"
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 4
+    assert spark.read.option("header", "true").csv(path).count() == 50
+
+
 def test_per_key_folders_replace_only_present_keys(spark, scratch_dir):
     root = os.path.join(scratch_dir, "shards")
     schema = StructType([StructField("turbine_id", LongType()), StructField("reading_time", StringType()),
