@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_END = "end of the document"
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 
@@ -20,9 +21,13 @@ def encode_json(*columns) -> Column:
 def parse_document(c) -> Column:
     """The JSON document in ``c`` as a variant; surrounding white space is allowed.
 
-    Malformed text and null give null.
+    Malformed text, text after the document and null give null.  The parser
+    stops at the end of a document, so each is read as the first element of an
+    array that must go on with an end mark.
     """
-    return F.try_parse_json(F.trim(_col(c), F.lit(" \t\r\n")))
+    marked = F.try_parse_json(F.concat(F.lit("["), _col(c), F.lit(f',"{_END}"]')))
+    ended = F.try_variant_get(marked, "$[1]", "string") == _END
+    return F.when(ended, F.variant_get(marked, "$[0]", "variant"))
 
 
 def _type_of(doc: Column, key: str) -> Column:

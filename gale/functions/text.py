@@ -27,7 +27,7 @@ def split_keeping_inner(text: Column, separator: str) -> Column:
     the empty text gives ``[""]`` and text made only of separators gives ``[]``.
     Null text gives null.
     """
-    stripped = F.regexp_replace(text, f"(?:{separator})+$", "")
+    stripped = F.regexp_replace(text, f"(?:{separator})+\\z", "")
     return (F.when(text.isNull(), F.lit(None))
             .when((F.length(stripped) == 0) & (F.length(text) > 0), F.array().cast("array<string>"))
             .otherwise(F.split(stripped, separator, -1)))

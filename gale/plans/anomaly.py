@@ -169,10 +169,22 @@ def anomaly_labels_by_distance(spark: SparkSession, data_dir: str, out_dir: str
     labels = label_readings(raw, fit, flags).persist(StorageLevel.MEMORY_AND_DISK)
     out = out_dir or output_dir(spark, "anomaly_labels_by_distance")
     write_csv_by_key(labels, out.rstrip("/") + "/labels", "turbine_id")
+    flagged_counts(raw, flags).write.mode("overwrite").parquet(out.rstrip("/") + "/anomaly_counts")
+    return labels
+
+
+def flagged_counts(raw: DataFrame, flags: DataFrame) -> DataFrame:
+    """``fitted`` readings and ``anomalies`` among them for every turbine in ``raw``, 0 where none was fitted."""
     counts = flags.groupBy("turbine_id").agg(
+        F.sum("size").cast("long").alias("fitted"),
         F.sum(F.col("size") * F.col("flagged")).cast("long").alias("anomalies"))
-    counts.write.mode("overwrite").parquet(out.rstrip("/") + "/anomaly_counts")
-    return labels
+    return raw.select("turbine_id").distinct().join(counts, "turbine_id", "left").fillna(0, ["fitted", "anomalies"])
+
+
+def anomaly_counts_by_distance(spark: SparkSession, data_dir: str, k: int = 16, ratio: float = 0.2) -> DataFrame:
+    """Per turbine, how many fitted readings lie in clusters that the distance rule flags."""
+    raw = read_raw_readings(spark, data_dir)
+    return flagged_counts(raw, cluster_flags(fit_clusters(raw, k, per_turbine=True), k, ratio, "distance"))
 
 
 def anomaly_ratio_sweep(spark: SparkSession, data_dir: str, k: int = 48,

@@ -73,9 +73,9 @@ def document_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 # Tokenisation stage of the text classifier, kept inside the saved pipeline.
 _TOKENS_STATEMENT = (
-    "SELECT *, CASE WHEN length(regexp_replace(lower(coalesce(text, '')), '(?:{ws})+$', '')) = 0 "
+    "SELECT *, CASE WHEN length(regexp_replace(lower(coalesce(text, '')), '(?:{ws})+\\\\z', '')) = 0 "
     "AND length(coalesce(text, '')) > 0 THEN array() "
-    "ELSE split(regexp_replace(lower(coalesce(text, '')), '(?:{ws})+$', ''), '{ws}', -1) END AS tokens "
+    "ELSE split(regexp_replace(lower(coalesce(text, '')), '(?:{ws})+\\\\z', ''), '{ws}', -1) END AS tokens "
     "FROM __THIS__").replace("{ws}", WHITESPACE.replace("\\", "\\\\"))
 
 

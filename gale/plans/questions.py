@@ -63,7 +63,7 @@ def questions_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def tag_question_id(c) -> F.Column:
     """A tag's question id: trimmed integer text as int (00123 gives 123), else null."""
     t = F.trim(F.col(c) if isinstance(c, str) else c)
-    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("int"))
+    return F.when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast("int"))
 
 
 QUESTION_TAG_REPORT_SQL = f"""
@@ -102,7 +102,7 @@ def frequent_tags(spark: SparkSession, data_dir: str, id_above: int = 100, more_
     """Tags used more than ``more_than`` times on questions with id above ``id_above``."""
     tags = read_table(spark, data_dir, "question_tags")
     t = F.trim(F.col("id"))
-    qid = F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("decimal(38,0)"))
+    qid = F.when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast("decimal(38,0)"))
     return frequent_values(tags, "tag", where=qid > F.lit(id_above), more_than=more_than)
 
 

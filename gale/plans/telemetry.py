@@ -68,20 +68,20 @@ def telemetry_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = N
     raw = read_raw_readings(spark, data_dir)
     typed = parse_readings(raw)
     typed.write.mode("overwrite").parquet(f"{out}/readings")
-    _quarantine_rows(raw).write.mode("overwrite").parquet(f"{out}/quarantine")
+    unparsed_readings(raw).write.mode("overwrite").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/readings").select(*READING_COLUMNS)
 
 
-def _quarantine_rows(raw: DataFrame) -> DataFrame:
-    """Raw rows whose time or a measure does not parse, with the raw text kept."""
-    checks = {
-        "bad_time": parse_reading_time("reading_time").isNull(),
-        **{f"bad_{m}": parse_decimal(m).isNull() for m in MEASURES},
-    }
-    invalid = checks["bad_time"]
-    for m in MEASURES:
-        invalid = invalid | checks[f"bad_{m}"]
-    return raw.where(invalid).select(*raw.columns, *[c.alias(n) for n, c in checks.items()])
+def unparsed_readings(raw: DataFrame) -> DataFrame:
+    """Raw rows whose time or a measure does not parse, unchanged, with the names of those fields in ``failed``."""
+    parsed = {"reading_time": parse_reading_time("reading_time"), **{m: parse_decimal(m) for m in MEASURES}}
+    failed = F.array_compact(F.array(*[F.when(value.isNull(), F.lit(name)) for name, value in parsed.items()]))
+    return raw.withColumn("failed", failed).where(F.size("failed") > 0)
+
+
+def telemetry_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw readings that ingest sets aside, for repair at the source."""
+    return unparsed_readings(read_raw_readings(spark, data_dir))
 
 
 TURBINE_READINGS_EXTRACT_SQL = TELEMETRY_INGEST_SQL + " WHERE turbine_id = 1"

@@ -62,6 +62,11 @@ def user_lines_parse(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return parse_user_lines(lines)
 
 
+def user_lines_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The malformed user lines, unchanged, for repair and reloading."""
+    return malformed_user_lines(read_table(spark, data_dir, "user_lines"))
+
+
 OCCUPATION_COUNTS_SQL = f"WITH {PARSED_USERS_SQL} SELECT occupation, count(*) AS co FROM users GROUP BY occupation ORDER BY co"
 
 

@@ -30,7 +30,7 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str
             value = parse_strict_int(raw)
             ok = ok & value.isNotNull()
         elif isinstance(field.dataType, LongType):
-            value = F.when(raw.rlike(r"^-?[0-9]+$"), raw.try_cast("long"))
+            value = F.when(raw.rlike(r"^-?[0-9]+\z"), raw.try_cast("long"))
             ok = ok & value.isNotNull()
         else:
             value = raw.cast(field.dataType)

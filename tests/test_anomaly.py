@@ -83,8 +83,8 @@ def test_distance_counts_match_labels(spark, scratch_dir):
     counts = {r["turbine_id"]: r["anomalies"] for r in spark.read.parquet(f"{out}/anomaly_counts").collect()}
     ones = {r["turbine_id"]: r["n"] for r in labels.where("label = 1").groupBy("turbine_id")
             .agg(F.count(F.lit(1)).alias("n")).collect()}
-    assert all(counts.get(t, 0) == n for t, n in ones.items())
-    assert all(n == 0 for t, n in counts.items() if t not in ones)
+    turbines = {r["turbine_id"] for r in read_raw_readings(spark, d).select("turbine_id").distinct().collect()}
+    assert counts == {t: ones.get(t, 0) for t in turbines}
     folders = [p for p in os.listdir(f"{out}/labels") if p.startswith("turbine_id_part=")]
     assert len(folders) == labels.select("turbine_id").distinct().count()
 

@@ -16,6 +16,10 @@ DOCS = [
     ('{"name": null, "Age": 20.5, "no": 9}', (None, None, 9)),
     ('{"name": "Big", "Age": 3000000000, "no": 99999999999999999999}', ("Big", None, None)),
     ("[]", (None, None, None)),
+    ('{"name": "a", "Age": 3} junk', (None, None, None)),
+    ('{"name": "a"}, {"name": "b"}', (None, None, None)),
+    ('{"name": "a"}]', (None, None, None)),
+    ("", (None, None, None)),
     ("not json", (None, None, None)),
     ('{"name": "trunc', (None, None, None)),
     (None, (None, None, None)),
