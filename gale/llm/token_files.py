@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -28,7 +29,9 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 BLOCK_IDS = 1 << 20
 # Different words whose ids a worker keeps.
-KEPT_WORDS = 1_500_000
+KEPT_WORDS = 200_000
+# Texts that a worker tokenises together.
+TOGETHER = 256
 
 BLOCK = ("part int, block int, doc_ids array<long>, lengths array<long>, words binary, "
          "checkpoints array<struct<first_id:long,first_word:long,states:binary,checksum:long>>")
@@ -60,15 +63,22 @@ class WordTokenizer:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def learn(self, words: list[str]) -> None:
-        cut = [_LETTERS_FIRST.fullmatch(w) for w in words]
-        heads = [" " + (m[1] if m else w) for w, m in zip(words, cut, strict=True)]
-        pieces = list(dict.fromkeys(heads + [m[2] for m in cut if m]))
-        ids = dict(zip(pieces, self.whole(pieces), strict=True))
-        found = [ids[h] + ids[m[2]] if m else ids[h] for h, m in zip(heads, cut, strict=True)]
+        """Add words not met before; letters followed by signs are put together from both parts."""
+        cut = {w: m for w in words if (m := _LETTERS_FIRST.fullmatch(w))}
+        plain = list(({m[1] for m in cut.values()} - self.known.keys()).union(w for w in words if w not in cut))
+        self._add(plain, self.whole([" " + w for w in plain]))
+        signs = list({m[2] for m in cut.values()})
+        signs = dict(zip(signs, self.whole(signs), strict=True))
+        starts, ids, known = self.starts.tolist(), self.ids, self.known
+        at = [known[m[1]] for m in cut.values()]
+        self._add(list(cut), [ids[starts[i]:starts[i + 1]].tolist() + signs[m[2]]
+                              for i, m in zip(at, cut.values(), strict=True)])
+
+    def _add(self, words: list[str], found: list[list[int]]) -> None:
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32, lengths.sum())])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, lengths.sum())])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.known) > KEPT_WORDS:
@@ -110,8 +120,8 @@ def _tokenised(definition, end_id: int, most: int = BLOCK_IDS):
 
         for batch in batches:
             names, texts = batch.column(0).to_pylist(), batch.column(1)
-            for i in range(0, len(names), 256):
-                for name, found in zip(names[i:i + 256], tokenizer.encode(texts[i:i + 256].to_pylist()), strict=True):
+            for i in range(0, len(names), TOGETHER):
+                for name, found in zip(names[i:i + TOGETHER], tokenizer.encode(texts[i:i + TOGETHER].to_pylist()), strict=True):
                     doc_ids.append(name)
                     ids.append(np.append(found, np.uint32(end_id)))
                     held += len(ids[-1])
