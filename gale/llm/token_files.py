@@ -9,9 +9,7 @@ run of whole documents, coded as ``gale.llm.rans`` describes.
 from __future__ import annotations
 
 import os
-import re
 from functools import lru_cache
-from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -28,81 +26,19 @@ from gale.session import output_dir
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 BLOCK_IDS = 1 << 20
-# Different words whose ids a worker keeps.
-KEPT_WORDS = 200_000
 # Texts that a worker tokenises together.
 TOGETHER = 256
 
 BLOCK = ("part int, block int, doc_ids array<long>, lengths array<long>, words binary, "
          "checkpoints array<struct<first_id:long,first_word:long,states:binary,checksum:long>>")
 _IDS = "part int, block int, doc_ids array<long>, lengths array<long>, ids binary"
-# A blank before white space or at the end, which may share a token with what precedes it.
-_LOOSE_BLANK = re.compile(r" (?:\s|\Z)")
-_LETTERS_FIRST = re.compile("([A-Za-zÀ-ÖØ-öø-ɏ]+)([^A-Za-z\u0080-\U0010ffff].*)", re.DOTALL)
-
-
-class WordTokenizer:
-    """A byte-level BPE tokenizer that remembers the ids of words.
-
-    Such tokenizers never join a blank before a visible character with what
-    precedes it, nor letters with what follows them, so text can be cut there
-    and each different piece tokenised once.  ``encode`` gives exactly the ids
-    of the tokenizers library for the whole text.
-    """
-
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.forget()
-
-    def forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
-
-    def whole(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def learn(self, words: list[str]) -> None:
-        """Add words not met before; letters followed by signs are put together from both parts."""
-        cut = {w: m for w in words if (m := _LETTERS_FIRST.fullmatch(w))}
-        plain = list(({m[1] for m in cut.values()} - self.known.keys()).union(w for w in words if w not in cut))
-        self._add(plain, self.whole([" " + w for w in plain]))
-        signs = list({m[2] for m in cut.values()})
-        signs = dict(zip(signs, self.whole(signs), strict=True))
-        starts, ids, known = self.starts.tolist(), self.ids, self.known
-        at = [known[m[1]] for m in cut.values()]
-        self._add(list(cut), [ids[starts[i]:starts[i + 1]].tolist() + signs[m[2]]
-                              for i, m in zip(at, cut.values(), strict=True)])
-
-    def _add(self, words: list[str], found: list[list[int]]) -> None:
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, lengths.sum())])
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.known) > KEPT_WORDS:
-            self.forget()
-        plain = [not _LOOSE_BLANK.search(t) and not any(s in t for s in self.special) for t in texts]
-        split = [t.split(" ") if p else [] for t, p in zip(texts, plain, strict=True)]
-        new = set().union(*(words[1:] for words in split)) - self.known.keys()
-        if new:
-            self.learn(list(new))
-        first = self.whole([words[0] if p else t for t, words, p in zip(texts, split, plain, strict=True)])
-        result = []
-        for words, start in zip(split, first, strict=True):
-            at = np.fromiter(map(self.known.__getitem__, words[1:]), np.int64, max(0, len(words) - 1))
-            begins, lengths = self.starts[at], self.starts[at + 1] - self.starts[at]
-            ends = np.cumsum(lengths)
-            places = np.repeat(begins - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
-            result.append(np.concatenate([np.array(start, np.uint32), self.ids[places]]))
-        return result
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> WordTokenizer:
-    """The tokenizer of this worker; it keeps the words it has met from one task to the next."""
-    return WordTokenizer(definition)
+def _tokenizer(definition: str) -> Tokenizer:
+    """The tokenizer of this worker, built once for all its tasks; Spark keeps the cores busy, so it uses one thread."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return Tokenizer.from_str(definition)
 
 
 def _tokenised(definition, end_id: int, most: int = BLOCK_IDS):
@@ -121,9 +57,10 @@ def _tokenised(definition, end_id: int, most: int = BLOCK_IDS):
         for batch in batches:
             names, texts = batch.column(0).to_pylist(), batch.column(1)
             for i in range(0, len(names), TOGETHER):
-                for name, found in zip(names[i:i + TOGETHER], tokenizer.encode(texts[i:i + TOGETHER].to_pylist()), strict=True):
+                coded = tokenizer.encode_batch_fast(texts[i:i + TOGETHER].to_pylist(), add_special_tokens=False)
+                for name, found in zip(names[i:i + TOGETHER], coded, strict=True):
                     doc_ids.append(name)
-                    ids.append(np.append(found, np.uint32(end_id)))
+                    ids.append(np.array([*found.ids, end_id], np.uint32))
                     held += len(ids[-1])
                     if held >= most:
                         yield row()
