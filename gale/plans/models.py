@@ -24,10 +24,6 @@ from gale.sources.tables import read_table
 WORD2VEC_SEED = 20240601
 
 
-def _sentences(samples: DataFrame) -> DataFrame:
-    return samples.where(F.col("text").isNotNull()).select(split_words("text").alias("words"))
-
-
 def fit_word_vectors(samples: DataFrame, size: int = 3, min_count: int = 0, seed: int = WORD2VEC_SEED,
                      num_partitions: int | None = None):
     """Skip-gram word vectors over space-split, case-kept sentences.

@@ -123,13 +123,3 @@ def model_table(spark: SparkSession, rows, schema) -> DataFrame:
     re-runs Python workers on every use.
     """
     return store_small(spark.createDataFrame(rows, schema).coalesce(1))
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Persist, compute and checkpoint a table, cutting its lineage.
-
-    The checkpoint goes to the shared checkpoint folder, so the result
-    survives the loss of the executors that computed it.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
