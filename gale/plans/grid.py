@@ -42,15 +42,6 @@ def turbine_deviations(fitted: DataFrame) -> DataFrame:
     return fitted.groupBy(*BY).agg(*[F.stddev_samp(m).alias(f"_s_{m}") for m in MEASURES])
 
 
-def grid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fitted readings with their cell and scaled measures (for labels and cost)."""
-    fitted = fitted_readings(spark, data_dir)
-    cells = fitted.withColumn("cluster", grid_cell(F.col("wind_speed"), F.col("power")))
-    scaled = join_checked(cells, turbine_deviations(fitted), on=BY)
-    return scaled.select("turbine_id", "reading_time", "cluster",
-                         *[_safe_scale(F.col(m), F.col(f"_s_{m}")).alias(f"x_{m}") for m in MEASURES])
-
-
 def grid_cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and scaled centre of each (turbine, cell)."""
     fitted = fitted_readings(spark, data_dir)
@@ -122,16 +113,16 @@ def grid_anomaly_counts(spark: SparkSession, data_dir: str, ratio: float = 0.2)
 
 
 def grid_clustering_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per turbine: cell count and the sum of squared distances of rows to their cell centre."""
-    prof = grid_cluster_profile(spark, data_dir)
-    centres = prof.select(*BY, "cluster", *[F.col("center")[j].alias(f"c{j}") for j in range(3)])
-    rows = join_checked(grid_rows(spark, data_dir), centres, on=BY + ["cluster"])
-    sq = F.lit(0.0)
-    for j, m in enumerate(MEASURES):
-        sq = sq + (F.col(f"x_{m}") - F.col(f"c{j}")) * (F.col(f"x_{m}") - F.col(f"c{j}"))
-    cost = rows.groupBy(*BY).agg(F.sum(sq).alias("cost"))
-    k = prof.groupBy(*BY).agg(F.count(F.lit(1)).alias("k"))
-    return cost.join(k, on=BY).select(*BY, "k", "cost")
+    """Per turbine: cell count and the sum of squared distances of rows to their cell centre.
+
+    A cell's sum is its size times the variance of each scaled measure, so no row is joined.
+    """
+    fitted = fitted_readings(spark, data_dir)
+    cells = (fitted.groupBy(*BY, grid_cell(F.col("wind_speed"), F.col("power")).alias("cluster"))
+             .agg(*[(F.count(F.lit(1)) * F.var_pop(m)).alias(f"_q_{m}") for m in MEASURES]))
+    rows = join_checked(cells, turbine_deviations(fitted), on=BY)
+    squares = [_safe_scale(F.col(f"_q_{m}"), F.col(f"_s_{m}") * F.col(f"_s_{m}")) for m in MEASURES]
+    return rows.groupBy(*BY).agg(F.count(F.lit(1)).alias("k"), F.sum(squares[0] + squares[1] + squares[2]).alias("cost"))
 
 
 # DuckDB statement of the grid profile and scores, shared by the SQL constants.
