@@ -1,17 +1,17 @@
 """Truncated SVD of the uncentred embedding matrix.
 
-MLlib's distributed ``IndexedRowMatrix.computeSVD`` builds the d x d Gram
-matrix with a tree aggregation over all partitions and solves the small
-eigenproblem on the driver, so only d x d numbers leave the executors.  The
-left vectors ``U = A V / s`` stay distributed and are written per row id.
-Distributed matrices exist only in the RDD API, so rows cross into it once.
+MLlib's distributed ``RowMatrix.computeSVD`` builds the d x d Gram matrix with
+a tree aggregation over all partitions and solves the small eigenproblem on the
+driver, so only d x d numbers leave the executors.  The left vectors
+``U = A V / s`` are a column expression on the rows.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.mllib.linalg import Vectors as MLlibVectors
-from pyspark.mllib.linalg.distributed import IndexedRow, IndexedRowMatrix
+from pyspark.ml.functions import array_to_vector
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,16 +29,16 @@ def _sign_fix(v: np.ndarray) -> np.ndarray:
 
 def truncated_svd_of(rows: DataFrame, id_col: str, vec_col: str, k: int):
     """(s, V, U rows) of the top-``k`` SVD, V columns sign-fixed, U as a DataFrame (id, u)."""
-    rdd = rows.select(id_col, vec_col).rdd.map(lambda r: IndexedRow(int(r[0]), MLlibVectors.dense(r[1])))
-    svd = IndexedRowMatrix(rdd).computeSVD(k, computeU=True)
-    s = np.array(svd.s.toArray())
-    v = svd.V.toArray()
-    signs = _sign_fix(v)
-    v = v * signs
-    flips = [float(x) for x in signs]
-    u = svd.U.rows.map(lambda r: (int(r.index), [float(a) * b for a, b in zip(r.vector.toArray(), flips)]))
-    u_df = rows.sparkSession.createDataFrame(u, f"{id_col} bigint, u array<double>")
-    return s, v, u_df
+    vectors = MLUtils.convertVectorColumnsFromML(rows.select(array_to_vector(vec_col).alias("v")), "v")
+    svd = RowMatrix(vectors).computeSVD(k)
+    s, v = np.array(svd.s.toArray()), svd.V.toArray()
+    v = v * _sign_fix(v)
+
+    def coordinate(i: int) -> F.Column:
+        direction = F.array(*[F.lit(float(x)) for x in v[:, i] / s[i]])
+        return F.aggregate(F.zip_with(vec_col, direction, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+
+    return s, v, rows.select(id_col, F.array(*[coordinate(i) for i in range(len(s))]).alias("u"))
 
 
 def truncated_svd(spark: SparkSession, data_dir: str, k: int = 3, out_dir: str | None = None) -> DataFrame:
