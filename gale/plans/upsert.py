@@ -8,30 +8,35 @@ same table.
 
 Layout, all under one folder owned by the job:
 
-* ``current/``: Parquet partitioned by ``reading_month`` (first day of the
-  reading's month).  A commit rewrites only the months its batches touch
-  (dynamic partition overwrite); late receipts touch a few past months,
-  never the whole table.
-* ``applied/``: a ledger of applied batch days, appended after each commit.
-  A rerun skips the days it lists; a crash between a commit and its ledger
-  entry only reapplies a batch, which changes nothing.
-
-Each commit merges the touched partitions with the new rows in one
-aggregation, checkpoints the result (so the old files can be replaced while
-the new ones are safe), then overwrites those partitions.
+* ``versions/<name>/reading_month=<first day>``: Parquet.  Each commit writes
+  the months that its batches touch to a new version and changes no older
+  one; late receipts touch a few past months, never the whole table.
+* ``log/batch_id=<n>``: one entry per commit, with the batch days it applied
+  and the months its version holds.  The entry appears by one atomic rename,
+  which switches the table to the new months and marks the days as applied at
+  once.  A stop before it leaves the table as it was, and a rerun applies
+  those days again.
+
+A month's current rows are in the last version that holds it.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gale.plans.telemetry import PARSED_READINGS_SQL
-from gale.session import checkpoint_root, output_dir
+from gale.session import output_dir
 from gale.sources.telemetry import MEASURES, parse_readings, read_raw_readings
+from gale.streaming.commit import commit_batch
 
 KEY = ["turbine_id", "reading_ts"]
 TABLE_COLUMNS = ["turbine_id", "reading_ts", *MEASURES, "received_at"]
+TABLE_SCHEMA = ("turbine_id bigint, reading_ts timestamp_ntz, " + "".join(f"{m} double, " for m in MEASURES)
+                + "received_at timestamp_ntz")
+LOG_SCHEMA = "batch_day date, reading_month date, version string"
 
 
 def _month(c: str) -> F.Column:
@@ -51,10 +56,19 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def applied_days(spark: SparkSession, table_dir: str) -> set:
-    if not _exists(spark, f"{table_dir}/applied"):
-        return set()
-    return {r["batch_day"] for r in spark.read.parquet(f"{table_dir}/applied").collect()}
+def read_log(spark: SparkSession, table_dir: str) -> list:
+    """Entries of all commits in order; their number is bounded by calendar days and months."""
+    if not _exists(spark, f"{table_dir}/log"):
+        return []
+    log = spark.read.schema(f"{LOG_SCHEMA}, batch_id long").parquet(f"{table_dir}/log")
+    return log.orderBy("batch_id").collect()
+
+
+def current_table(spark: SparkSession, table_dir: str, months=None) -> DataFrame:
+    """The table as of the last commit, or only its given months."""
+    newest = {r["reading_month"]: r["version"] for r in read_log(spark, table_dir) if r["version"]}
+    paths = [f"{table_dir}/versions/{v}/reading_month={m}" for m, v in newest.items() if months is None or m in months]
+    return spark.read.schema(TABLE_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], TABLE_SCHEMA)
 
 
 def upsert_batches(spark: SparkSession, table_dir: str, rows: DataFrame, days) -> None:
@@ -64,32 +78,25 @@ def upsert_batches(spark: SparkSession, table_dir: str, rows: DataFrame, days) -
     in_range = ((F.col("received_at") >= F.lit(days[0]).cast("timestamp_ntz"))
                 & (F.col("received_at") < F.date_add(F.lit(days[-1]), 1).cast("timestamp_ntz")))
     batch = rows.where(in_range & F.to_date("received_at").isin(days) & F.col("reading_ts").isNotNull()) \
-        .select(*TABLE_COLUMNS).withColumn("reading_month", _month("reading_ts"))
-    touched = [r["reading_month"] for r in batch.select("reading_month").distinct().collect()]
-    merged_input = batch
-    if touched and _exists(spark, f"{table_dir}/current"):
-        existing = spark.read.parquet(f"{table_dir}/current").where(F.col("reading_month").isin(touched))
-        merged_input = batch.unionByName(existing.select(*TABLE_COLUMNS, "reading_month"))
+        .select(*TABLE_COLUMNS)
+    touched = [r["m"] for r in batch.select(_month("reading_ts").alias("m")).distinct().collect()]
+    version = uuid.uuid4().hex
     if touched:
-        merged = latest_versions(merged_input).withColumn("reading_month", _month("reading_ts"))
-        checkpoint_root(spark)
-        merged = merged.checkpoint(eager=True)
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            merged.repartition("reading_month").write.mode("overwrite").partitionBy("reading_month") \
-                .parquet(f"{table_dir}/current")
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    spark.createDataFrame([(d,) for d in days], "batch_day date").write.mode("append") \
-        .parquet(f"{table_dir}/applied")
+        merged = latest_versions(batch.unionByName(current_table(spark, table_dir, touched)))
+        # Adaptive execution splits a large month over several writers.
+        merged.withColumn("reading_month", _month("reading_ts")).hint("rebalance", "reading_month") \
+            .write.partitionBy("reading_month").parquet(f"{table_dir}/versions/{version}")
+    entries = [(d, None, None) for d in days] + [(None, m, version) for m in touched]
+    number = max((r["batch_id"] for r in read_log(spark, table_dir)), default=-1) + 1
+    if not commit_batch(spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1), f"{table_dir}/log", number):
+        raise RuntimeError(f"another job committed to {table_dir} at the same time; run this one again")
 
 
 def upsert_daily(spark: SparkSession, raw: DataFrame, table_dir: str, days_per_commit: int = 1) -> None:
     """Apply every pending receipt day of ``raw`` in order, ``days_per_commit`` days per commit."""
     rows = parse_readings(raw)
     all_days = sorted(r["d"] for r in rows.select(F.to_date("received_at").alias("d")).distinct().collect())
-    done = applied_days(spark, table_dir)
+    done = {r["batch_day"] for r in read_log(spark, table_dir)}
     pending = [d for d in all_days if d not in done]
     for i in range(0, len(pending), days_per_commit):
         upsert_batches(spark, table_dir, rows, pending[i:i + days_per_commit])
@@ -112,6 +119,6 @@ def telemetry_incremental_upsert(spark: SparkSession, data_dir: str, out_dir: st
     """
     table_dir = out_dir or output_dir(spark, "telemetry_incremental_upsert")
     upsert_daily(spark, read_raw_readings(spark, data_dir), table_dir, days_per_commit)
-    return spark.read.parquet(f"{table_dir}/current").select(*TABLE_COLUMNS)
+    return current_table(spark, table_dir)
 
 

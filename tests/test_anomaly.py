@@ -2,11 +2,12 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
-from gale.plans import anomaly, grid
-from gale.plans.upsert import telemetry_incremental_upsert, upsert_daily
+from gale.plans import anomaly, grid, upsert
+from gale.plans.upsert import current_table, telemetry_incremental_upsert, upsert_daily
 from gale.sources.telemetry import read_raw_readings
 
 
@@ -72,10 +73,30 @@ def test_upsert_is_independent_of_batching(spark, scratch_dir):
     assert sorted(map(tuple, daily.collect()), key=repr) == sorted(map(tuple, whole.collect()), key=repr)
     # A rerun applies nothing new and changes nothing.
     upsert_daily(spark, read_raw_readings(spark, d), os.path.join(scratch_dir, "a"), 200)
-    again = spark.read.parquet(os.path.join(scratch_dir, "a", "current")).drop("reading_month")
+    again = current_table(spark, os.path.join(scratch_dir, "a"))
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, daily.collect()), key=repr)
 
 
+def test_a_stopped_upsert_changes_nothing(spark, scratch_dir, monkeypatch):
+    raw = read_raw_readings(spark, os.path.join(data_root(), "odd"))
+    days = sorted(r[0] for r in raw.select(F.to_date("received_at")).distinct().collect())[:4]
+    some = raw.where(F.to_date("received_at").isin(days))
+    rows = lambda table: sorted(map(tuple, current_table(spark, os.path.join(scratch_dir, table)).collect()), key=repr)
+    upsert_daily(spark, some.where(F.to_date("received_at") < days[2]), os.path.join(scratch_dir, "a"))
+    before = rows("a")
+
+    def stop(*_):
+        raise KeyboardInterrupt
+    with monkeypatch.context() as patch:
+        patch.setattr(upsert, "commit_batch", stop)
+        with pytest.raises(KeyboardInterrupt):
+            upsert_daily(spark, some, os.path.join(scratch_dir, "a"))
+    assert before and rows("a") == before
+    upsert_daily(spark, some, os.path.join(scratch_dir, "a"))
+    upsert_daily(spark, some, os.path.join(scratch_dir, "b"), days_per_commit=4)
+    assert rows("a") == rows("b") != before
+
+
 def test_distance_counts_match_labels(spark, scratch_dir):
     d = os.path.join(data_root(), "sf0.001")
     out = os.path.join(scratch_dir, "dist")
