@@ -64,9 +64,10 @@ def read_log(spark: SparkSession, table_dir: str) -> list:
     return log.orderBy("batch_id").collect()
 
 
-def current_table(spark: SparkSession, table_dir: str, months=None) -> DataFrame:
-    """The table as of the last commit, or only its given months."""
-    newest = {r["reading_month"]: r["version"] for r in read_log(spark, table_dir) if r["version"]}
+def current_table(spark: SparkSession, table_dir: str, months=None, log=None) -> DataFrame:
+    """The table as of the last commit, or only its given months; ``log`` saves reading the log again."""
+    log = read_log(spark, table_dir) if log is None else log
+    newest = {r["reading_month"]: r["version"] for r in log if r["version"]}
     paths = [f"{table_dir}/versions/{v}/reading_month={m}" for m, v in newest.items() if months is None or m in months]
     return spark.read.schema(TABLE_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], TABLE_SCHEMA)
 
@@ -80,14 +81,14 @@ def upsert_batches(spark: SparkSession, table_dir: str, rows: DataFrame, days) -
     batch = rows.where(in_range & F.to_date("received_at").isin(days) & F.col("reading_ts").isNotNull()) \
         .select(*TABLE_COLUMNS)
     touched = [r["m"] for r in batch.select(_month("reading_ts").alias("m")).distinct().collect()]
-    version = uuid.uuid4().hex
+    version, log = uuid.uuid4().hex, read_log(spark, table_dir)
     if touched:
-        merged = latest_versions(batch.unionByName(current_table(spark, table_dir, touched)))
+        merged = latest_versions(batch.unionByName(current_table(spark, table_dir, touched, log)))
         # Adaptive execution splits a large month over several writers.
         merged.withColumn("reading_month", _month("reading_ts")).hint("rebalance", "reading_month") \
             .write.partitionBy("reading_month").parquet(f"{table_dir}/versions/{version}")
     entries = [(d, None, None) for d in days] + [(None, m, version) for m in touched]
-    number = max((r["batch_id"] for r in read_log(spark, table_dir)), default=-1) + 1
+    number = max((r["batch_id"] for r in log), default=-1) + 1
     if not commit_batch(spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1), f"{table_dir}/log", number):
         raise RuntimeError(f"another job committed to {table_dir} at the same time; run this one again")
 
