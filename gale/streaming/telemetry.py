@@ -40,8 +40,11 @@ def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def telemetry_stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                            max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Stream ``turbine_readings`` to its end into the typed table and return that table."""
+                            max_files_per_trigger: int | None = 1000) -> DataFrame:
+    """Stream ``turbine_readings`` to its end into the typed table and return that table.
+
+    A micro-batch takes many files, oldest first, so that a backlog keeps all cores busy.
+    """
     out = out_dir or output_dir(spark, "telemetry_stream_ingest")
     raw = stream_table(spark, data_dir, "turbine_readings", max_files_per_trigger=max_files_per_trigger)
     run_telemetry_stream(raw, out, trigger={"availableNow": True}).awaitTermination()

@@ -46,6 +46,8 @@ def test_ratio_sweep_is_monotone(spark):
     d = os.path.join(data_root(), "sf0.001")
     rows = sorted(anomaly.anomaly_ratio_sweep(spark, d).collect(), key=lambda r: r["ratio"])
     assert [r["ratio"] for r in rows] == [1.0, 1.2, 1.3, 1.5]
+    flagged = [r["flagged"] for r in rows]
+    assert any(flagged) and flagged in (sorted(flagged), sorted(flagged, reverse=True))
 
 
 def test_cost_sweep_within_bounds(spark):
