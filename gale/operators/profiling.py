@@ -52,12 +52,6 @@ def describe_columns(df: DataFrame, columns=None) -> DataFrame:
     return stats.select(F.inline(F.array(*rows)))
 
 
-def value_counts(df: DataFrame, column: str, name: str = "count") -> DataFrame:
-    """Rows per distinct value (null is its own group), least frequent first."""
-    return (df.groupBy(column).agg(F.count(F.lit(1)).alias(name))
-            .orderBy(F.col(name).asc()))
-
-
 def correlation_matrix(df: DataFrame, columns) -> DataFrame:
     """Pearson correlation of every ordered pair of ``columns``, as (a, b, r) rows.
 

@@ -20,17 +20,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gale.session import join_small
-
-
-def cluster_profile(assigned: DataFrame, features, by=(), cluster="cluster") -> DataFrame:
-    """Size and centre (member means, as an array) of each cluster."""
-    by = list(by)
-    aggs = [F.count(F.lit(1)).alias("size")] + [F.avg(f).alias(f"_c{j}") for j, f in enumerate(features)]
-    prof = assigned.groupBy(*by, cluster).agg(*aggs)
-    return prof.select(*by, cluster, "size",
-                       F.array(*[F.col(f"_c{j}") for j in range(len(features))]).alias("center"))
-
 
 def dominant_clusters(profile: DataFrame, by=(), cluster="cluster") -> DataFrame:
     """One row per group: the dominant cluster, its size and the cluster count."""
@@ -97,17 +86,6 @@ def flag_clusters(scored: DataFrame, ratio: float, rule: str, by=(), k=None,
     return out.withColumn("flagged", F.when(eligible & hit, F.lit(1)).otherwise(F.lit(0)))
 
 
-def label_rows(rows: DataFrame, flags: DataFrame, by=(), cluster="cluster",
-               row_bound: int | None = None) -> DataFrame:
-    """Adds ``label``: the ``flagged`` value of each row's (group, cluster).
-
-    Rows without a cluster (not fitted) get a null label.
-    """
-    keys = list(by) + [cluster]
-    small = flags.select(*keys, F.col("flagged").alias("label"))
-    return join_small(rows, small, on=keys, how="left", row_bound=row_bound)
-
-
 def anomaly_counts(flags: DataFrame, by=()) -> DataFrame:
     """Per group: fitted rows, flagged clusters and rows in flagged clusters."""
     by = list(by)
@@ -115,16 +93,3 @@ def anomaly_counts(flags: DataFrame, by=()) -> DataFrame:
         F.sum("size").alias("fitted"),
         F.sum("flagged").cast("long").alias("flagged_clusters"),
         F.sum(F.col("size") * F.col("flagged")).cast("long").alias("anomalies"))
-
-
-def clustering_cost(assigned: DataFrame, profile: DataFrame, features, by=(),
-                    cluster="cluster", row_bound: int | None = None) -> DataFrame:
-    """Sum over rows of the squared distance to the centre of the row's cluster."""
-    by = list(by)
-    keys = by + [cluster]
-    centres = profile.select(*keys, *[F.col("center")[j].alias(f"_m{j}") for j in range(len(features))])
-    joined = join_small(assigned, centres, on=keys, row_bound=row_bound)
-    sq = F.lit(0.0)
-    for j, f in enumerate(features):
-        sq = sq + (F.col(f) - F.col(f"_m{j}")) * (F.col(f) - F.col(f"_m{j}"))
-    return joined.groupBy(*by).agg(F.sum(sq).alias("cost"))
