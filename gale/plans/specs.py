@@ -22,11 +22,14 @@ SELECT turbine_id, upper(replace(trim(model_code), '-', '')) AS model_key,
 FROM turbines"""
 
 
+def _band_ok() -> F.Column:
+    return F.coalesce(F.col("min_rotor_speed") <= F.col("max_rotor_speed"), F.lit(False))
+
+
 def validated_specs(specs: DataFrame) -> DataFrame:
     """Specifications with a canonical model key and a band check."""
-    band_ok = F.coalesce(F.col("min_rotor_speed") <= F.col("max_rotor_speed"), F.lit(False))
     return specs.select("turbine_id", model_key(F.col("model_code")).alias("model_key"),
-                        "min_rotor_speed", "max_rotor_speed", band_ok.alias("band_ok"))
+                        "min_rotor_speed", "max_rotor_speed", _band_ok().alias("band_ok"))
 
 
 def turbine_spec_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -34,8 +37,7 @@ def turbine_spec_validation(spark: SparkSession, data_dir: str, out_dir: str | N
     specs = read_turbines(spark, data_dir)
     checked = validated_specs(specs)
     out = out_dir or output_dir(spark, "turbine_spec_validation")
-    bad = specs.join(checked.where(~F.col("band_ok")).select("turbine_id"), on="turbine_id", how="left_semi")
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
+    specs.where(~_band_ok()).write.mode("overwrite").parquet(f"{out}/quarantine")
     return checked
 
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from conftest import data_root, duckdb_rows
-from gale.plans import telemetry, users
+from gale.plans import specs, telemetry, users
 
 
 def _checked(rows, column, values):
@@ -56,3 +56,10 @@ def test_power_quantiles_are_close_in_rank(spark):
             first, last = bisect_left(values, rows[turbine][name]) + 1, bisect_right(values, rows[turbine][name])
             rank = math.ceil(q * len(values))
             assert first <= last and first - 0.01 * len(values) <= rank <= last + 0.01 * len(values)
+
+
+def test_quarantined_specs_are_those_with_bad_bands(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "specs")
+    checked = specs.turbine_spec_validation(spark, os.path.join(data_root(), "odd"), out_dir=out)
+    bad = sorted(r["turbine_id"] for r in checked.where("not band_ok").collect())
+    assert bad and sorted(r["turbine_id"] for r in spark.read.parquet(f"{out}/quarantine").collect()) == bad
