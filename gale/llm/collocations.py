@@ -8,7 +8,7 @@ themselves.  The score of the last phrase that a language still reports then say
 which more frequent words could matter; only from these are phrases grown next.
 
 Each step reads the documents once.  Counts stay in distributed tables.  Tasks
-know words and phrases to grow from by filters of a fixed size, which may let
+know words and phrases to grow from by filters of bounded size, which may let
 some others through: these are counted, too, and drop out by their counts.
 """
 
@@ -30,8 +30,8 @@ from gale.llm.common import read_columns, stored, text_or_empty
 LONGEST, LEAST, TOP = 5, 100, 2000
 # Phrases are first grown from words that occur up to so many times as often as a phrase must.
 FIRST_BAND = 32
-# Bits in a filter.
-FILTER_BITS = 1 << 27
+# Bits in a filter at most, and for each word or phrase in it as long as it is smaller.
+FILTER_BITS, BITS_EACH = 1 << 27, 32
 # Words of a language that a task holds before it counts their phrases.
 HELD = 1 << 21
 
@@ -73,16 +73,17 @@ def _bit(place: np.ndarray) -> np.ndarray:
 
 
 def _within(known: np.ndarray, place: np.ndarray) -> np.ndarray:
-    bit = _bit(place)
+    bit = _bit(place) % np.uint64(8 * len(known))
     return known[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 == 1
 
 
 def _filter_of(rows: DataFrame):
-    """A broadcast bitmap of the column ``bit``, which always has ``FILTER_BITS`` bits."""
+    """A broadcast bitmap of the column ``bit``, with ``FILTER_BITS`` bits at most."""
     # Spark's bitmaps hold 4096 bytes each and count from 1.
-    bit = F.col("bit") + 1
+    size = min(FILTER_BITS, max(1 << 15, 1 << (BITS_EACH * rows.count()).bit_length()))
+    bit = F.col("bit") % size + 1
     parts = rows.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-    known = np.zeros(FILTER_BITS >> 3, np.uint8)
+    known = np.zeros(size >> 3, np.uint8)
     for part, bits in parts.toLocalIterator():
         known[(part - 1) * len(bits):part * len(bits)] = np.frombuffer(bits, np.uint8)
     return rows.sparkSession.sparkContext.broadcast(known)
