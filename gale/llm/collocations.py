@@ -14,17 +14,16 @@ some others through: these are counted, too, and drop out by their counts.
 
 from __future__ import annotations
 
-from array import array
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gale.llm.common import read_columns, stored, text_or_empty
+from gale.llm.common import read_columns, slices, stored, text_or_empty
 
 # Words in a phrase at most, its least count, and phrases to report for each language.
 LONGEST, LEAST, TOP = 5, 100, 2000
@@ -32,30 +31,51 @@ LONGEST, LEAST, TOP = 5, 100, 2000
 FIRST_BAND = 32
 # Bits in a filter at most, and for each word or phrase in it as long as it is smaller.
 FILTER_BITS, BITS_EACH = 1 << 27, 32
-# Words of a language that a task holds before it counts their phrases.
-HELD = 1 << 21
-
-BREAK = b"\xff"
-_LETTERS = bytes(0xFF if chr(c) in ".,;:!?\n\x0b\x0c\r" else c for c in range(256)).lower()
-
-
-def _texts(batches, held: int) -> Iterator[tuple[str, list[bytes], np.ndarray]]:
-    """Language, different words and numbers of the words of a task's texts; number 0 stands between pieces of text."""
-    languages: dict[str, tuple[dict, array]] = {}
+# Letters of a language that a task holds before it counts their phrases; a longer text is counted alone.
+HELD = 1 << 24
+
+# Kinds of letters: those of words, blanks, and breaks between pieces of text.
+_KINDS = bytes(2 if chr(c) in ".,;:!?\n\x0b\x0c\r" else chr(c) in " \t" for c in range(256))
+
+
+def _split(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The different words of some texts, and for each place the number of its word and that of its piece of text."""
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[texts.offset:texts.offset + len(texts) + 1]
+    letters = (data.to_pybytes() if data else b"")[offsets[0]:offsets[-1]].lower()
+    kinds = np.frombuffer(letters.translate(_KINDS), np.uint8)
+    inside, text_begins = kinds == 0, np.zeros(len(letters) + 1, bool)
+    text_begins[offsets - offsets[0]] = True
+    begins = inside & text_begins[:-1]
+    begins[1:] |= inside[1:] & ~inside[:-1]
+    ends = inside & text_begins[1:]
+    ends[:-1] |= inside[:-1] & ~inside[1:]
+    begins, ends = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+    breaks = text_begins[:-1]
+    breaks |= kinds == 2
+    pieces = np.searchsorted(np.flatnonzero(breaks), begins, side="right")
+    places = np.concatenate([[0], np.cumsum(ends - begins)]).astype(np.int32)
+    held = pa.py_buffer(np.frombuffer(letters, np.uint8)[inside])
+    words = pa.Array.from_buffers(pa.binary(), len(begins), [None, pa.py_buffer(places), held]).dictionary_encode()
+    return words.dictionary.to_numpy(zero_copy_only=False).tolist(), words.indices.to_numpy().astype(np.int64), pieces
+
+
+def _texts(batches, held: int) -> Iterator[tuple]:
+    """Languages of a task's texts, with the words of some texts at a time as ``_split`` has them."""
+    waiting: dict[str, tuple[list, int]] = {}
     for batch in batches:
-        for text, language in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-            if language not in languages:
-                numbers = defaultdict()
-                numbers.default_factory = numbers.__len__
-                languages[language] = numbers, array("q", [numbers[BREAK]])
-            numbers, found = languages[language]
-            found.extend(map(numbers.__getitem__, text.encode().translate(_LETTERS).replace(BREAK, b" \xff ").split()))
-            found.append(0)
-            if len(found) > held:
-                yield language, list(numbers), np.array(found)
-                del languages[language]
-    for language, (numbers, found) in languages.items():
-        yield language, list(numbers), np.array(found)
+        texts, languages = batch.columns
+        for language in pc.unique(languages).to_pylist():
+            for part in slices(texts.filter(pc.equal(languages, language)), held):
+                parts, size = waiting.pop(language, ([], 0))
+                parts.append(part)
+                size += pc.sum(pc.binary_length(part)).as_py() or 0
+                if size < held:
+                    waiting[language] = parts, size
+                else:
+                    yield language, *_split(pa.concat_arrays(parts))
+    for language, (parts, _) in waiting.items():
+        yield language, *_split(pa.concat_arrays(parts))
 
 
 def _places(language: str, words: list[bytes]) -> np.ndarray:
@@ -95,40 +115,38 @@ def _grown(length: int, frequent, opened, parts) -> Callable:
     All their words must be frequent, and so must the phrase without its last word if
     the first one is open, and without its first word if the last one is.
     """
-    def phrases(language, words, numbers):
+    def phrases(language, words, numbers, pieces):
         places = _places(language, words)
-        usable = _within(frequent.value, places)
-        usable[0] = False
-        place, good = places[numbers], usable[numbers]
-        is_open = good & _within(opened.value, places)[numbers]
-        size = len(numbers) - length + 1
-        if size <= 0:
-            return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-        inside, whole, part = np.ones(size, bool), place, place
+        usable, from_here = _within(frequent.value, places), _within(opened.value, places)
+        good, size = usable[numbers], max(0, len(numbers) - length + 1)
+        inside = pieces[:size] == pieces[length - 1:]
         for i in range(length):
             inside &= good[i:i + size]
-            if i:
-                part, whole = whole, _longer(whole[:-1], place[i:])
-        first, last = is_open[:size], is_open[length - 1:]
-        inside &= first | last
         at = np.flatnonzero(inside)
+        first, last = from_here[numbers[at]], from_here[numbers[at + length - 1]]
+        at, first, last = (x[first | last] for x in (at, first, last))
+        whole = places[numbers[at]]
+        after = places[numbers[at + 1]]
+        for i in range(1, length):
+            before, whole = whole, _longer(whole, places[numbers[at + i]])
+            if i > 1:
+                after = _longer(after, places[numbers[at + i]])
         if length > 2:
-            known = parts.value
-            at = at[(~first[at] | _within(known, part[at])) & (~last[at] | _within(known, part[at + 1]))]
-        return at, whole[at]
+            frequent_parts = (~first | _within(parts.value, before)) & (~last | _within(parts.value, after))
+            at, whole = at[frequent_parts], whole[frequent_parts]
+        return at, whole
     return phrases
 
 
-def _words_at(language, words, numbers):
-    at = np.flatnonzero(numbers)
-    return at, _places(language, words)[numbers[at]]
+def _words_at(language, words, numbers, pieces):
+    return np.arange(len(numbers)), _places(language, words)[numbers]
 
 
 def _counted(docs: DataFrame, length: int, found: Callable, held: int = HELD) -> DataFrame:
     """lang, phrase, its count ``n`` and filter ``bit`` of all phrases of ``length`` words that ``found`` finds."""
     def count(batches):
-        for language, words, numbers in _texts(batches, held):
-            at, place = found(language, words, numbers)
+        for language, words, numbers, pieces in _texts(batches, held):
+            at, place = found(language, words, numbers, pieces)
             if not len(at):
                 continue
             same = numbers[at]

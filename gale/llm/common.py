@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,3 +41,10 @@ def without(df: DataFrame, *added: str) -> DataFrame:
 
 def text_or_empty(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
+
+
+def slices(texts: pa.Array, letters: int) -> Iterator[pa.Array]:
+    """``texts`` in parts that end where another ``letters`` bytes are full; one at least, which may be empty."""
+    full = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64)) // letters
+    cuts = [0, *np.flatnonzero(np.diff(full)) + 1, len(texts)]
+    return (texts.slice(a, b - a) for a, b in zip(cuts, cuts[1:], strict=False))

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gale.llm.common import text_or_empty, without
+from gale.llm.common import slices, text_or_empty, without
 
 # A run has so many words at least, and two periods.
 MIN_WORDS = 12
@@ -187,10 +187,7 @@ FOUND = "n_words long, runs array<struct<start:long,length:long,period:long>>, c
 
 
 def _search(texts: pa.Array) -> pa.Array:
-    sizes = np.cumsum(pc.binary_length(texts).to_numpy()) // TOGETHER
-    cuts = [0, *np.flatnonzero(np.diff(sizes)) + 1, len(texts)]
-    parts = [_searched(texts.slice(a, b - a)) for a, b in zip(cuts, cuts[1:])]
-    return pa.concat_arrays(parts)
+    return pa.concat_arrays([_searched(part) for part in slices(texts, TOGETHER)])
 
 
 def find_periodic_runs(docs: DataFrame) -> DataFrame:
