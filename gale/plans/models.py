@@ -12,40 +12,22 @@ import json
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, SQLTransformer, Word2Vec
+from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gale.functions.text import WHITESPACE, split_words
+from gale.functions.text import WHITESPACE
+from gale.operators.word_vectors import fit_word_vectors, mean_vectors, sentences_of
 from gale.session import output_dir
 from gale.sources.tables import read_table
 
-WORD2VEC_SEED = 20240601
-
-
-def fit_word_vectors(samples: DataFrame, size: int = 3, min_count: int = 0, seed: int = WORD2VEC_SEED,
-                     num_partitions: int | None = None):
-    """Skip-gram word vectors over space-split, case-kept sentences.
+def word_vectors(spark: SparkSession, data_dir: str, size: int = 3) -> DataFrame:
+    """One row per distinct token: (word, vector of ``size`` doubles).
 
-    Sentence order is fixed (sorted by sample id, then text) before fitting,
-    so a rerun on the same data and seed gives the same vectors.  Tokenising,
-    ordering and the vocabulary count run distributed; MLlib trains in
-    ``num_partitions`` tasks.  The default is one, because MLlib merges the
-    updates of several training tasks in completion order, which makes
-    reruns differ; more partitions trade that repeatability for speed.
+    Tokens are split at single spaces and keep their case.
     """
-    ordered = samples.where(F.col("text").isNotNull()).orderBy("sample_id", "text")
-    parts = num_partitions or 1
-    w2v = Word2Vec(vectorSize=size, minCount=min_count, seed=seed, inputCol="words",
-                   outputCol="vector", numPartitions=parts)
-    return w2v.fit(ordered.select(split_words("text").alias("words")))
-
-
-def word_vectors(spark: SparkSession, data_dir: str, size: int = 3) -> DataFrame:
-    """One row per distinct token: (word, vector of ``size`` doubles)."""
-    model = fit_word_vectors(read_table(spark, data_dir, "text_samples"), size=size)
-    return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
+    return fit_word_vectors(sentences_of(read_table(spark, data_dir, "text_samples")), size)
 
 
 def document_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -55,16 +37,12 @@ def document_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = N
     The fitted word vectors are written beside the result, to
     ``<out_dir>/word_vectors``.  Null text gives a null vector.
     """
-    samples = read_table(spark, data_dir, "text_samples")
-    model = fit_word_vectors(samples, size=size)
+    samples = read_table(spark, data_dir, "text_samples").select("sample_id", "text")
+    sentences = sentences_of(samples)
     out = out_dir or output_dir(spark, "document_vectors")
-    model.getVectors().select("word", vector_to_array("vector").alias("vector")) \
-        .write.mode("overwrite").parquet(f"{out}/word_vectors")
-    rows = samples.select("sample_id", "text", F.coalesce(split_words("text"), F.array().cast("array<string>"))
-                          .alias("words"))
-    scored = model.setInputCol("words").setOutputCol("_v").transform(rows)
-    vec = F.when(F.col("text").isNotNull(), vector_to_array("_v"))
-    return scored.select("sample_id", vec.alias("vector"))
+    fit_word_vectors(sentences, size).write.mode("overwrite").parquet(f"{out}/word_vectors")
+    vectors = mean_vectors(sentences, spark.read.parquet(f"{out}/word_vectors"), size)
+    return samples.join(vectors, "text", "left").select("sample_id", "vector")
 
 
 # Tokenisation stage of the text classifier, kept inside the saved pipeline.
