@@ -70,7 +70,8 @@ def scaled_features_global(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scaled_features_by_turbine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fitted reading's measures divided by its own turbine's sample deviations."""
-    return scaled_readings(read_raw_readings(spark, data_dir), by=["turbine_id"])
+    raw = read_raw_readings(spark, data_dir)
+    return scaled_readings(raw, by=["turbine_id"], group_count=bounded_rows(raw.select("turbine_id").distinct()))
 
 
 def fit_clusters(raw: DataFrame, k: int, per_turbine: bool) -> BisectingFit:
@@ -142,15 +143,19 @@ def anomaly_labels_global(spark: SparkSession, data_dir: str, out_dir: str | Non
     return labels
 
 
+def density_labels(raw: DataFrame, k: int = 12, ratio: float = 1.2) -> DataFrame:
+    """Labels by the density rule, from one clustering per turbine."""
+    fit = fit_clusters(raw, k, per_turbine=True)
+    return label_readings(raw, fit, cluster_flags(fit, k, ratio, "density"))
+
+
 def anomaly_labels_by_density(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                               k: int = 12, ratio: float = 1.2) -> DataFrame:
     """Per-turbine density-rule labels; one CSV folder per turbine under ``out_dir``.
 
     The returned labels are cached; call ``unpersist()`` on them when done.
     """
-    raw = read_raw_readings(spark, data_dir)
-    fit = fit_clusters(raw, k, per_turbine=True)
-    labels = label_readings(raw, fit, cluster_flags(fit, k, ratio, "density")).persist(StorageLevel.MEMORY_AND_DISK)
+    labels = density_labels(read_raw_readings(spark, data_dir), k, ratio).persist(StorageLevel.MEMORY_AND_DISK)
     write_csv_by_key(labels, out_dir or output_dir(spark, "anomaly_labels_by_density"), "turbine_id")
     return labels
 
@@ -187,6 +192,50 @@ def anomaly_counts_by_distance(spark: SparkSession, data_dir: str, k: int = 16,
     return flagged_counts(raw, cluster_flags(fit_clusters(raw, k, per_turbine=True), k, ratio, "distance"))
 
 
+METHODS = ("global", "density", "distance")
+
+
+def three_labels(raw: DataFrame) -> DataFrame:
+    """(turbine_id, reading_time, global_label, density_label, distance_label) for every raw reading.
+
+    The three clusterings pass the same rows on, each adding its label, so that
+    repeated readings are never matched with one another.
+    """
+    groups = bounded_rows(raw.select("turbine_id").distinct())
+    rows = fitted_measures(raw)
+    for prefix, by, count in (("fleet_", [], None), ("own_", ["turbine_id"], groups)):
+        rows = scale_features(rows, MEASURES, by=by, prefix=prefix, group_count=count)
+    settings = {"global": ("fleet_", [], 48, 1.0, "density"), "density": ("own_", ["turbine_id"], 12, 1.2, "density"),
+                "distance": ("own_", ["turbine_id"], 16, 0.2, "distance")}
+    for method in METHODS:
+        prefix, by, k, ratio, rule = settings[method]
+        fit = bisecting_kmeans(rows, [prefix + m for m in MEASURES], k, by=by, group_count=groups if by else None)
+        flags = cluster_flags(fit, k, ratio, rule).select(*fit.groups, "cluster", F.col("flagged").alias(f"{method}_label"))
+        rows = join_small(fit.assigned, flags, [*fit.groups, "cluster"], row_bound=fit.model_rows).drop("_g", "cluster")
+    names = [f"{method}_label" for method in METHODS]
+    unfitted = fitted_measures_complement(raw).select("turbine_id", "reading_time", *[F.col("label").alias(n) for n in names])
+    return rows.select("turbine_id", "reading_time", *names).unionByName(unfitted)
+
+
+def agreement(labels: DataFrame) -> DataFrame:
+    """Per turbine, how many of its labelled readings each method flags, and all and any of them."""
+    flags = [F.col(f"{method}_label") for method in METHODS]
+    count = lambda flag, name: F.sum(flag).cast("long").alias(name)
+    return labels.where(flags[0].isNotNull()).groupBy("turbine_id").agg(
+        F.count("*").alias("fitted"), *[count(flag, f"{method}_count") for flag, method in zip(flags, METHODS)],
+        count(F.least(*flags), "all_count"), count(F.greatest(*flags), "any_count"))
+
+
+def anomaly_method_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Compare the three labelling methods per turbine, to choose one where true labels are missing.
+
+    Each reading's three labels are written to ``<out_dir>/labels``.
+    """
+    out = out_dir or output_dir(spark, "anomaly_method_comparison")
+    three_labels(read_raw_readings(spark, data_dir)).write.mode("overwrite").parquet(f"{out}/labels")
+    return agreement(spark.read.parquet(f"{out}/labels"))
+
+
 def anomaly_ratio_sweep(spark: SparkSession, data_dir: str, k: int = 48,
                         ratios=(1.0, 1.2, 1.3, 1.5)) -> DataFrame:
     """Flagged clusters and readings for each candidate ratio, from one fleet clustering."""

@@ -80,13 +80,8 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
 
 
 def bounded_rows(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> int | None:
-    """Row count of ``small`` when it is at most ``limit``, else None.
-
-    The count reads at most ``limit + 1`` rows, so checking a table that turns
-    out to be large stays cheap.  The result is meant as ``row_bound`` for
-    ``join_small``.
-    """
-    n = small.limit(limit + 1).count()
+    """Row count of ``small`` when it is at most ``limit``, else None; meant as ``row_bound`` for ``join_small``."""
+    n = small.count()
     return n if n <= limit else None
 
 

@@ -1,8 +1,12 @@
 """CSV sources and sinks.
 
-Reads take an explicit all-string schema, so columns are named by position
-whatever the header says and no value is guessed or trimmed.  Writes keep
-text exactly (no whitespace trimming) and replace only what they own.
+Positional reads take an explicit all-string schema, so columns are named by
+position whatever the header says and no value is guessed or trimmed.
+
+Files written here keep every value: blanks, quotes and line breaks stay, null
+is an empty field and the empty text a pair of quotes.  ``read_exact_csv`` reads
+them back the same.  A value may hold line breaks, so one task reads a whole
+file; the writers therefore split large results into many files.
 """
 
 from __future__ import annotations
@@ -16,7 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 # Blanks stay, and a quote inside a quoted value is doubled, as is standard.
-_EXACT_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'}
+_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'}
+_WRITTEN = {**_TEXT, "lineSep": "\n"}
+# Spark takes values equal to ``nullValue`` for null. With a value that no text holds, only empty fields are null.
+_WRITTEN_READ = {**_WRITTEN, "multiLine": "true", "nullValue": "\u0000null"}
 
 
 def string_schema(names) -> StructType:
@@ -28,21 +35,23 @@ def read_csv_positional(spark: SparkSession, path: str, names, header: bool = Tr
     """Read CSV as text columns named by position.
 
     The header line, if any, is skipped and its names are ignored.  Values
-    are not trimmed and an empty field reads as null.
+    are not trimmed, quoted ones may hold line breaks, and an empty field reads
+    as null.  Where no value holds a line break, ``multiLine="false"`` lets many
+    tasks share a large file.
     """
     reader = spark.read.schema(string_schema(names)).option("header", str(header).lower())
     reader = reader.option("enforceSchema", "true").option("mode", "PERMISSIVE")
-    for key, value in {**_EXACT_TEXT, **options}.items():
-        reader = reader.option(key, value)
-    return reader.csv(path)
+    return reader.options(**{**_TEXT, "multiLine": "true", **options}).csv(path)
+
+
+def read_exact_csv(spark: SparkSession, path: str, schema: StructType, header: bool = False, **options) -> DataFrame:
+    """Rows exactly as a writer of this module got them."""
+    return spark.read.schema(schema).options(header=header, **_WRITTEN_READ, **options).csv(path)
 
 
 def write_csv(df: DataFrame, path: str, header: bool = False) -> None:
     """Replace ``path`` with CSV part files (headerless by default)."""
-    writer = df.write.mode("overwrite").option("header", str(header).lower())
-    for key, value in _EXACT_TEXT.items():
-        writer = writer.option(key, value)
-    writer.csv(path)
+    df.write.mode("overwrite").options(header=header, **_WRITTEN).csv(path)
 
 
 def write_csv_by_key(df: DataFrame, path: str, key: str, folder: str | None = None) -> None:
@@ -57,7 +66,7 @@ def write_csv_by_key(df: DataFrame, path: str, key: str, folder: str | None = No
     # Rebalancing sizes the writers by bytes: a hot key gets as many as it fills, small keys share one.
     (df.withColumn(folder, F.col(key)).hint("rebalance", F.col(folder))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(folder)
-     .option("header", "false").options(**_EXACT_TEXT).csv(path))
+     .option("header", "false").options(**_WRITTEN).csv(path))
 
 
 def read_csv_shards(spark: SparkSession, root: str, schema: StructType, key: str,
@@ -69,9 +78,7 @@ def read_csv_shards(spark: SparkSession, root: str, schema: StructType, key: str
     a ``keys`` list into a partition filter, so unlisted folders are not read.
     """
     folder = folder or f"{key}_part"
-    df = (spark.read.schema(schema).option("header", "false")
-          .option("pathGlobFilter", "*.csv").option("basePath", root)
-          .options(**_EXACT_TEXT).csv(root))
+    df = read_exact_csv(spark, root, schema, pathGlobFilter="*.csv", basePath=root)
     if keys is not None:
         df = df.where(F.col(folder).isin(list(keys)))
     return df.drop(folder)
@@ -84,7 +91,7 @@ def export_csv_parts(df: DataFrame, directory: str, prefix: str = "sub_", now: _
     and must not exist.  Returns its path.
     """
     target = _child(directory, prefix + (now or _dt.datetime.now()).strftime("%Y-%m-%d-%H-%M"))
-    df.write.mode("errorifexists").option("header", "true").options(**_EXACT_TEXT).csv(target)
+    df.write.mode("errorifexists").option("header", "true").options(**_WRITTEN).csv(target)
     return target
 
 
@@ -100,7 +107,7 @@ def export_single_csv(df: DataFrame, directory: str, prefix: str = "sub_",
     """
     stamp = (now or _dt.datetime.now()).strftime("%Y-%m-%d-%H-%M")
     staging = _child(directory, f"_{prefix}{stamp}_{uuid.uuid4().hex[:12]}_staging")
-    (df.repartition(1).write.mode("errorifexists").option("header", "true").options(**_EXACT_TEXT)
+    (df.repartition(1).write.mode("errorifexists").option("header", "true").options(**_WRITTEN)
      .csv(staging))
     target = _child(directory, f"{prefix}{stamp}.csv")
     _rename_single_part(df.sparkSession, staging, target)

@@ -1,5 +1,6 @@
 """Anomaly labelling jobs: one label per reading, and labels that follow from the clusters."""
 
+import math
 import os
 
 import pytest
@@ -42,6 +43,44 @@ def test_per_turbine_labels_are_independent(spark, scratch_dir):
     assert all(r["n"] <= 12 for r in sizes)
 
 
+def test_density_labels_follow_the_clusters(spark, scratch_dir):
+    d = os.path.join(data_root(), "sf0.001")
+    raw = read_raw_readings(spark, d)
+    fit = anomaly.fit_clusters(raw, 12, per_turbine=True)
+    sizes = {}
+    for r in fit.clusters.collect():
+        sizes.setdefault(r["turbine_id"], []).append((-r["size"], r["cluster"], r["center"]))
+    expected = {}
+    for turbine, clusters in sizes.items():
+        clusters.sort()
+        apart = [sum((a - b) ** 2 for a, b in zip(c[2], clusters[0][2])) for c in clusters]
+        scores = [math.log10(-c[0] / far) if far > 0 else 0.0 for c, far in zip(clusters, apart)]
+        limit = sum(scores) / 12 * 1.2
+        expected[turbine] = sum(-c[0] for c, far, score in zip(clusters, apart, scores) if far > 0 and score < limit)
+    labels = anomaly.anomaly_labels_by_density(spark, d, out_dir=scratch_dir)
+    found = labels.where("label is not null").groupBy("turbine_id").agg(F.sum("label").alias("n")).collect()
+    assert {r["turbine_id"]: r["n"] for r in found} == expected
+
+
+def test_methods_are_compared_on_the_same_readings(spark, scratch_dir):
+    d = os.path.join(data_root(), "sf0.001")
+    found = {r["turbine_id"]: tuple(r)[1:] for r in anomaly.anomaly_method_comparison(spark, d, scratch_dir).collect()}
+    kept = spark.read.parquet(os.path.join(scratch_dir, "labels")).collect()
+    assert len(kept) == read_raw_readings(spark, d).count()
+    expected = {}
+    for r in kept:
+        labels = tuple(r)[2:]
+        if labels[0] is None:
+            assert labels == (None, None, None)
+            continue
+        counts = expected.setdefault(r["turbine_id"], [0] * 6)
+        for i, n in enumerate([1, *labels, min(labels), max(labels)]):
+            counts[i] += n
+    assert found == {turbine: tuple(counts) for turbine, counts in expected.items()}
+    flagged = anomaly.density_labels(read_raw_readings(spark, d)).where("label = 1").count()
+    assert sum(counts[2] for counts in expected.values()) == flagged
+
+
 def test_ratio_sweep_is_monotone(spark):
     d = os.path.join(data_root(), "sf0.001")
     rows = sorted(anomaly.anomaly_ratio_sweep(spark, d).collect(), key=lambda r: r["ratio"])

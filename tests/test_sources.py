@@ -3,10 +3,14 @@
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from gale.sources.csv import (export_csv_parts, export_single_csv, read_csv_positional, read_csv_shards, write_csv,
-                              write_csv_by_key)
+from conftest import data_root
+from gale.plans.submission import LABEL_SCHEMA, anomaly_submission_parts, merge_label_shards, read_submission
+from gale.sources.csv import (export_csv_parts, export_single_csv, read_csv_positional, read_csv_shards, read_exact_csv,
+                              write_csv, write_csv_by_key)
+from gale.sources.telemetry import read_raw_readings
 
 
 def test_positional_read_ignores_header_names(spark, scratch_dir):
@@ -57,3 +61,37 @@ def test_single_csv_export(spark, scratch_dir):
     assert os.path.basename(path) == "sub_2026-03-04-05-06.csv"
     lines = open(path).read().splitlines()
     assert lines[0] == "id,t" and len(lines) == 51
+
+
+# Made-up texts with everything that CSV writes in a special way.
+ODD_TEXTS = ["a\nb", "c\rd", "e\r\nf", "", None, 'say "hi", ok', "\\", " padded ", "\n", '"', "\\N", "turbine_id"]
+
+
+def test_every_text_survives_all_writers(spark, scratch_dir):
+    rows = [(i % 3, text, None if i % 4 else i % 2) for i, text in enumerate(ODD_TEXTS)]
+    df = spark.createDataFrame(rows, LABEL_SCHEMA).repartition(3)
+    same = lambda found: sorted(map(tuple, found.collect()), key=repr) == sorted(rows, key=repr)
+    write_csv(df, os.path.join(scratch_dir, "plain"))
+    assert same(read_exact_csv(spark, os.path.join(scratch_dir, "plain"), LABEL_SCHEMA))
+    assert same(read_submission(spark, export_csv_parts(df, scratch_dir)))
+    write_csv_by_key(df, os.path.join(scratch_dir, "shards"), "turbine_id")
+    merged, path = merge_label_shards(spark, os.path.join(scratch_dir, "shards"), scratch_dir)
+    assert same(merged) and same(read_submission(spark, path))
+
+
+def test_positional_read_keeps_line_breaks(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "breaks")
+    write_csv(spark.createDataFrame([("a\nb", "x"), ("c\rd", "")], "a string, b string"), path, header=True)
+    assert sorted(map(tuple, read_csv_positional(spark, path, ["k", "l"]).collect())) == [("a\nb", "x"), ("c\rd", None)]
+
+
+def test_submission_in_parts_holds_every_reading(spark, scratch_dir):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    found = anomaly_submission_parts(spark, data_dir, scratch_dir)
+    raw = read_raw_readings(spark, data_dir).select("turbine_id", "reading_time")
+    assert found.select("turbine_id", "reading_time").exceptAll(raw).isEmpty() and found.count() == raw.count()
+    assert {r[0] for r in found.select("label").distinct().collect()} == {0, 1, None}
+    folder, = os.listdir(scratch_dir)
+    assert dt.datetime.strptime(folder, "sub_%Y-%m-%d-%H-%M")
+    for part in found.select(F.input_file_name().alias("f")).distinct().collect():
+        assert open(part["f"].removeprefix("file://")).readline() == "turbine_id,reading_time,label\n"
