@@ -23,8 +23,8 @@ def _fs(spark, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def commit_batch(df: DataFrame, root: str, batch_id: int) -> bool:
-    """Write ``df`` as micro-batch ``batch_id`` of the table at ``root``, once.
+def commit_batch(df: DataFrame, root: str, batch_id: int, by: str | None = None) -> bool:
+    """Write ``df`` as micro-batch ``batch_id`` of the table at ``root``, once, in a folder for each value of ``by``.
 
     Returns False when that batch was already committed by an earlier attempt.
     """
@@ -34,7 +34,9 @@ def commit_batch(df: DataFrame, root: str, batch_id: int) -> bool:
     if fs.exists(target_path):
         return False
     staging = f"{root}/_staging/{int(batch_id)}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(staging)
+    # Rebalancing gives each folder few files, and a large one as many as it fills.
+    writer = df.hint("rebalance", by).write.partitionBy(by) if by else df.write
+    writer.mode("errorifexists").parquet(staging)
     _, staging_path = _fs(spark, staging)
     fs.mkdirs(target_path.getParent())
     if _rename_new(spark, staging_path, target_path):

@@ -1,9 +1,10 @@
 """Word counts per one-second batch of arrival, over a line stream.
 
-Each micro-batch commits its lines' words once (``gale.streaming.commit``),
-with the id of the line.  A line may be delivered again, in any later batch, and
-lines may arrive in any order and however late: reading the counts keeps one
-copy of each line id, so nothing is lost and nothing counts twice.
+Each micro-batch commits its lines' words once, with the id of the line, by day of
+arrival, and counts the days that it touches anew (``gale.streaming.days``).  A line
+may be delivered again, in any later batch, and lines may arrive in any order and
+however late: counting keeps one copy of each line id, so nothing is lost and
+nothing counts twice.
 """
 
 from __future__ import annotations
@@ -15,8 +16,7 @@ from gale.functions.text import split_words
 from gale.functions.time import truncate_to_second
 from gale.session import output_dir
 from gale.sources.streams import stream_table
-from gale.streaming.commit import commit_batch
-
+from gale.streaming.days import commit_days, read_results
 
 STREAM_WORD_COUNTS_SQL = """
 WITH lines AS (SELECT DISTINCT line_id, arrived_at, line FROM stream_lines),
@@ -40,18 +40,20 @@ def count_words(words: DataFrame) -> DataFrame:
 
 
 def run_word_count_stream(lines: DataFrame, out_dir: str, trigger: dict | None = None):
-    """Start the stream; words go to ``<out_dir>/words``, progress to ``<out_dir>/checkpoint``."""
+    """Start the stream; words go to ``<out_dir>/words``, counts to ``<out_dir>/counts``, progress to ``<out_dir>/checkpoint``."""
+    by_day = lambda words: count_words(words).withColumn("day", F.to_date("batch_start"))
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        commit_batch(words_by_line(batch), f"{out_dir}/words", batch_id)
+        commit_days(words_by_line(batch), F.to_date("batch_start"), f"{out_dir}/words", f"{out_dir}/counts", batch_id, by_day)
 
     return (lines.writeStream.foreachBatch(write)
             .option("checkpointLocation", f"{out_dir}/checkpoint")
             .trigger(**(trigger or {"processingTime": "1 second"})).start())
 
 
-def read_word_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Counts per (batch_start, word) over all committed lines."""
-    return count_words(spark.read.parquet(f"{out_dir}/words"))
+def read_word_counts(spark: SparkSession, out_dir: str, days=None) -> DataFrame:
+    """Counts per (batch_start, word) over all committed lines, or those that arrived on ``days``."""
+    return read_results(spark, f"{out_dir}/counts", days)
 
 
 def stream_word_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,7 +1,9 @@
 """Streams stop and restart without losing or repeating output."""
 
+import datetime as dt
 import os
 import shutil
+from collections import Counter
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -9,6 +11,8 @@ from pyspark.sql import functions as F
 from conftest import data_root
 from gale.plans.telemetry import telemetry_ingest
 from gale.streaming.commit import commit_batch
+from gale.streaming.hourly import read_hours, run_hourly_stream
+from gale.streaming.lines import ingest_lines, stream_text_files
 from gale.streaming.telemetry import read_ingested, run_telemetry_stream
 from gale.streaming.word_counts import count_words, read_word_counts, run_word_count_stream, words_by_line
 
@@ -50,6 +54,50 @@ def test_word_counts_survive_restart_disorder_and_redelivery(spark, scratch_dir)
     lines = spark.read.parquet(src)
     expected = {(r["batch_start"], r["word"]): r["count"] for r in count_words(words_by_line(lines)).collect()}
     assert got == expected
+    # One day's counts come from the folders of that day alone.
+    day = min(start.date() for start, _ in expected)
+    one = read_word_counts(spark, out, [day])
+    assert {(r["batch_start"], r["word"]): r["count"] for r in one.collect()} == {k: v for k, v in expected.items() if k[0].date() == day}
+    assert all(f"day={day}" in f for f in one.inputFiles())
+
+
+def test_text_lines_are_numbered_once_and_counted(spark, scratch_dir):
+    inbox, out = os.path.join(scratch_dir, "inbox"), os.path.join(scratch_dir, "out")
+    os.makedirs(inbox)
+    # Made-up lines, with all three kinds of line end.
+    files = [b"one two\ntwo\n\none two\n", b"three\rfour\r\n five \n", b"six"]
+    lines, before = [], {}
+    for i, content in enumerate(files):
+        with open(os.path.join(inbox, f"{i}.txt"), "wb") as f:
+            f.write(content)
+        lines += [["one two", "two", "", "one two"], ["three", "four", " five "], ["six"]][i]
+        # Each call starts anew from the saved progress.
+        rows = ingest_lines(stream_text_files(spark, inbox), out).collect()
+        assert Counter(r["line"] for r in rows) == Counter(lines)
+        ids = {r["line_id"]: (r["arrived_at"], r["line"]) for r in rows}
+        assert len(ids) == len(rows) and before.items() <= ids.items()
+        before = ids
+    words = Counter()
+    for r in read_word_counts(spark, os.path.join(out, "counts")).collect():
+        words[r["word"]] += r["count"]
+    assert words == Counter(w for line in lines for w in (line.rstrip(" ").split(" ")))
+
+
+def test_hours_follow_late_corrections(spark, scratch_dir):
+    inbox, out = os.path.join(scratch_dir, "inbox"), os.path.join(scratch_dir, "out")
+    # Made-up readings: the last batch corrects the first, redelivers a row and adds a missing measure.
+    batches = [[(1, "2026-03-01 10:00:00", "4", 1), (1, "2026-03-01 10:10:00", "6", 1), (2, "2026-03-02 10:00:00", "5", 1)],
+               [(1, "2026-03-01 10:10:00", "8", 9), (1, "2026-03-01 10:00:00", "4", 1), (1, "2026-03-01 10:20:00", "-9999", 2)]]
+    hour, published = dt.datetime(2026, 3, 1, 10), []
+    for rows in batches:
+        (spark.createDataFrame(rows, "turbine_id long, reading_time string, wind_speed string, day int").coalesce(1)
+         .selectExpr("turbine_id", "reading_time", "wind_speed", "'1' power", "string(null) rotor_speed",
+                     "make_timestamp_ntz(2026, 3, day, 0, 0, 0) received_at").write.mode("append").parquet(inbox))
+        raw = spark.readStream.schema(spark.read.parquet(inbox).schema).parquet(inbox)
+        run_hourly_stream(raw, out, {"availableNow": True}).awaitTermination()
+        published.append({(r["turbine_id"], r["hour"]): tuple(r)[2:] for r in read_hours(spark, out).collect()})
+    assert published[0][1, hour] == (2, 5.0, 1.0, None) and published[1][1, hour] == (3, 6.0, 1.0, None)
+    assert published[0][2, hour + dt.timedelta(days=1)] == published[1][2, hour + dt.timedelta(days=1)] == (1, 5.0, 1.0, None)
 
 
 def test_telemetry_stream_equals_batch_after_restart(spark, scratch_dir):
