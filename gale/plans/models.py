@@ -9,7 +9,9 @@ tables are written to an output folder so that a later job can reuse them.
 from __future__ import annotations
 
 import json
+from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, SQLTransformer
@@ -22,6 +24,7 @@ from gale.operators.word_vectors import fit_word_vectors, mean_vectors, sentence
 from gale.session import output_dir
 from gale.sources.tables import read_table
 
+
 def word_vectors(spark: SparkSession, data_dir: str, size: int = 3) -> DataFrame:
     """One row per distinct token: (word, vector of ``size`` doubles).
 
@@ -92,6 +95,41 @@ def text_classifier_saved(spark: SparkSession, data_dir: str, out_dir: str | Non
     return _score_text(reloaded, samples.where(F.col("label").isNull()))
 
 
+def held_out_predictions(labelled: DataFrame, penalties, folds: int = 3) -> DataFrame:
+    """(penalty, fold, text, label, prediction): each labelled row predicted by models that never saw its text."""
+    whole = text_classifier_pipeline().getStages()
+    features = Pipeline(stages=whole[:-1]).fit(labelled).transform(labelled)
+    # The fold follows from the text, so equal texts share one and reruns agree.
+    fold = F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(folds)).cast("int")
+    rows = features.select("text", "label", "features", fold.alias("fold")).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def predicted(penalty: float, fold: int) -> DataFrame:
+        model = whole[-1].copy({whole[-1].regParam: penalty}).fit(rows.where(F.col("fold") != fold))
+        return model.transform(rows.where(F.col("fold") == fold)).select(F.lit(penalty).alias("penalty"), "fold", "text", "label", "prediction")
+
+    found = [r["fold"] for r in rows.select("fold").distinct().collect()]
+    return reduce(DataFrame.unionAll, [predicted(penalty, fold) for penalty in penalties for fold in sorted(found)])
+
+
+def text_classifier_tuning(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                           penalties=(0.001, 0.01, 0.1)) -> DataFrame:
+    """Choose the text classifier's penalty by three-fold cross-validation, then save the model fitted with it.
+
+    Held-out predictions go to ``<out_dir>/predictions``, the final model to
+    ``<out_dir>/model``; both are replaced.  The greatest accuracy wins, on ties
+    the smallest penalty.
+    """
+    labelled = read_table(spark, data_dir, "text_samples").where(F.col("label").isNotNull())
+    out = out_dir or output_dir(spark, "text_classifier_tuning")
+    held_out_predictions(labelled, penalties).write.mode("overwrite").parquet(f"{out}/predictions")
+    right = F.sum((F.col("prediction") == F.col("label")).cast("long"))
+    report = (spark.read.parquet(f"{out}/predictions").groupBy("penalty")
+              .agg(F.count("*").alias("scored"), right.alias("correct")).withColumn("accuracy", F.col("correct") / F.col("scored")))
+    best = report.orderBy(F.desc("accuracy"), "penalty").first()["penalty"]
+    text_classifier_pipeline(reg=best).fit(labelled).write().overwrite().save(f"{out}/model")
+    return report.withColumn("chosen", F.col("penalty") == best)
+
+
 def labelled_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embeddings as features with a binary label (label mod 2) and a usable flag."""
     emb = read_table(spark, data_dir, "embeddings")

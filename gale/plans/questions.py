@@ -83,6 +83,34 @@ def question_tag_report(spark: SparkSession, data_dir: str, low: int = 400, high
     return joined.select("id", "tag", "owner_user_id", "creation_date", "score")
 
 
+TAG_MONTHLY_ACTIVITY_SQL = f"""
+WITH {TYPED_QUESTIONS_SQL},
+tags AS (SELECT CASE WHEN regexp_full_match(trim(id), '[+-]?[0-9]+') THEN TRY_CAST(trim(id) AS INTEGER) END AS id,
+                lower(trim(tag)) AS tag_key
+         FROM question_tags WHERE tag IS NOT NULL)
+SELECT tag_key, CAST(date_trunc('month', creation_date) AS DATE) AS month, count(DISTINCT id) AS questions,
+       count(DISTINCT id) FILTER (WHERE answer_count > 0) AS answered,
+       count(DISTINCT id) FILTER (WHERE closed_date IS NOT NULL) AS closed
+FROM typed JOIN tags USING (id) WHERE creation_date IS NOT NULL GROUP BY tag_key, month"""
+
+
+def tag_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tag and month, how many questions were asked, and how many of them were answered or closed.
+
+    Both tables are first reduced to different questions and tags, so repeats
+    never multiply in the join and plain sums count each question once.
+    """
+    month = F.trunc(F.to_date("creation_date"), "month").alias("month")
+    asked = (type_questions(read_table(spark, data_dir, "questions"))
+             .where(F.col("id").isNotNull() & F.col("creation_date").isNotNull()).groupBy("id", month)
+             .agg(F.coalesce(F.max(F.col("answer_count") > 0), F.lit(False)).cast("long").alias("answered"),
+                  F.max(F.col("closed_date").isNotNull()).cast("long").alias("closed")))
+    tags = (read_table(spark, data_dir, "question_tags").where(F.col("tag").isNotNull())
+            .select(tag_question_id("id").alias("id"), F.lower(F.trim("tag")).alias("tag_key")).distinct())
+    return asked.join(tags, "id").groupBy("tag_key", "month").agg(
+        F.count("*").alias("questions"), F.sum("answered").alias("answered"), F.sum("closed").alias("closed"))
+
+
 TAG_COUNT_EQUAL_SQL = "SELECT count(*) AS tag_count FROM question_tags WHERE tag = 'php'"
 
 

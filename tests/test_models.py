@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from conftest import data_root
@@ -87,3 +88,20 @@ def test_word_vectors_rerun_is_stable(spark):
     a = {r["word"]: r["vector"] for r in models.word_vectors(spark, d).collect()}
     b = {r["word"]: r["vector"] for r in models.word_vectors(spark, d).collect()}
     assert a == b and all(len(v) == 3 for v in a.values())
+
+
+def test_tuning_keeps_texts_out_of_their_own_model(spark, scratch_dir):
+    d = os.path.join(data_root(), "odd")
+    rows = models.text_classifier_tuning(spark, d, scratch_dir).collect()
+    labelled = spark.read.parquet(os.path.join(d, "text_samples.parquet")).where("label is not null").count()
+    assert {r["penalty"]: r["scored"] for r in rows} == dict.fromkeys((0.001, 0.01, 0.1), labelled)
+    best = max(rows, key=lambda r: (r["accuracy"], -r["penalty"]))
+    assert [r["penalty"] for r in rows if r["chosen"]] == [best["penalty"]]
+    kept = spark.read.parquet(os.path.join(scratch_dir, "predictions"))
+    assert kept.groupBy("text").agg(F.countDistinct("fold").alias("n")).where("n > 1").isEmpty()
+    assert {r["penalty"]: r["correct"] for r in rows} == {
+        r["penalty"]: r["n"] for r in kept.where("prediction = label").groupBy("penalty").agg(F.count("*").alias("n")).collect()}
+    saved = PipelineModel.load(os.path.join(scratch_dir, "model"))
+    assert saved.stages[-1].getRegParam() == best["penalty"]
+    again = models.text_classifier_tuning(spark, d, os.path.join(scratch_dir, "again")).collect()
+    assert sorted(map(tuple, again)) == sorted(map(tuple, rows))

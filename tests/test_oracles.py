@@ -5,7 +5,7 @@ import os
 import pytest
 
 from conftest import data_root, duckdb_rows, multiset
-from gale.plans import anomaly, grid, profiles, questions, specs, telemetry, upsert, users
+from gale.plans import anomaly, fleet, grid, profiles, questions, specs, telemetry, upsert, users
 from gale.streaming import word_counts
 
 CASES = [
@@ -34,6 +34,11 @@ CASES = [
     (grid.grid_labels, grid.GRID_LABELS_SQL),
     (grid.grid_anomaly_counts, grid.GRID_ANOMALY_COUNTS_SQL),
     (grid.grid_clustering_cost, grid.GRID_CLUSTERING_COST_SQL),
+    (fleet.rotor_fault_episodes, fleet.ROTOR_FAULT_EPISODES_SQL),
+    (fleet.turbine_energy_monthly, fleet.TURBINE_ENERGY_MONTHLY_SQL),
+    (fleet.turbine_performance_ratio, fleet.TURBINE_PERFORMANCE_RATIO_SQL),
+    (fleet.anemometer_check, fleet.ANEMOMETER_CHECK_SQL),
+    (questions.tag_monthly_activity, questions.TAG_MONTHLY_ACTIVITY_SQL),
     (questions.questions_ingest, questions.QUESTIONS_INGEST_SQL),
     (questions.question_tag_report, questions.QUESTION_TAG_REPORT_SQL),
     (questions.tag_count_equal, questions.TAG_COUNT_EQUAL_SQL),
@@ -57,4 +62,6 @@ def test_matches_duckdb(spark, job, sql, scale):
     rows = result.collect()
     cols, expected = duckdb_rows(sql, data_dir)
     assert result.columns == cols
-    assert multiset(rows) == multiset(expected)
+    # Many energy sums end in a 5 at the eighth digit, where rounding to seven would differ.
+    digits = 9 if job is fleet.turbine_energy_monthly else 7
+    assert multiset(rows, digits) == multiset(expected, digits)
