@@ -124,8 +124,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     roots = connected(close_links(prints.select("fingerprint"), most_bits))
     rooted = prints.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
-    groups = rooted.join(rooted.groupBy("root").agg(F.min("least").alias("_least")), "root").select("fingerprint", "_least")
-    found = rows.join(stored(groups), F.col("_print") == F.col("fingerprint")).drop("fingerprint")
+    groups = rooted.join(rooted.groupBy("root").agg(F.min("least").alias("_least")), "root").select(F.col("fingerprint").alias("_met"), "_least")
+    found = rows.join(stored(groups), F.col("_print") == F.col("_met")).drop("_met")
     return without(found, "fingerprint", "component_id", "first").withColumns({
         "fingerprint": F.col("_print"), "component_id": F.col("_least._id"),
         "first": F.col("_row") == F.col("_least._row")}).drop("_id", "_print", "_row", "_least")

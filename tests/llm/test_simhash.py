@@ -68,3 +68,10 @@ def test_odd_rows(spark):
     rows = simhash.near_duplicate_groups(docs).collect()
     assert sorted((r.component_id or 0, r["first"]) for r in rows) == [(0, True), (7, False), (7, False), (7, True)]
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_clashing_columns_are_replaced(spark):
+    docs = spark.createDataFrame([(1, "a b c", "x", "y"), (2, "a b c", "x", "y")], "doc_id long, text string, fingerprint string, First string")
+    found = simhash.near_duplicate_groups(docs)
+    assert found.columns == ["doc_id", "text", "fingerprint", "component_id", "first"]
+    assert {r.fingerprint for r in found.collect()} == {_fingerprint("a b c") - (_fingerprint("a b c") >> 63 << 64)}
