@@ -3,7 +3,8 @@
 Each source gets a word budget.  Whole epochs of a source come first; the rest
 of its budget is a weighted random sample (Efraimidis and Spirakis): a document
 of quality weight w draws the key -ln(u) / w, and the source's documents are
-taken in the order of their keys until the budget is used up.
+taken in the order of their keys until one does not fit.  What is left of the
+budget goes to later documents that fit, large ones first.
 
 A source may hold most of the corpus, so it is never sorted as a whole.  Sizes
 are summed by fine ranges of the key first; only the one range per source in
@@ -22,6 +23,8 @@ WEIGHTS = (1, 2, 3)
 MOST_EPOCHS = 3
 # Ranges per doubling of the sampling key; each holds under a thousandth of a source's documents.
 RANGES = 1024
+# Documents of each size class (a doubling of the size) that may fill what is left of a source's budget.
+FILLERS = 64
 
 
 def quality_weight(words: Column) -> Column:
@@ -73,17 +76,43 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, most: int = MOST_EPOCHS, seed:
                           F.monotonically_increasing_id().alias("_row"))
                   .withColumn("_range", F.floor(F.log2("_key") * RANGES)))
     ends = stored(_sample_ends(rows, weights, most))
-    sampled = (F.col("_range") < F.col("_end_range")) | (
-        (F.col("_range") == F.col("_end_range")) & (F.struct("_key", "_row") <= F.col("_end")))
-    joined = rows.join(ends, F.col("_source").eqNullSafe(F.col("_name")))
+    ends = ends.join(_fillers(rows, ends), F.col("_name").eqNullSafe(F.col("_filled")), "left")
+    joined = rows.join(stored(ends), F.col("_source").eqNullSafe(F.col("_name")))
+    sampled = _before_end() | F.array_contains("_more", F.col("_row"))
     return without(joined, "size", "source_size", "target", "copies").withColumns({
         "size": F.col("_size"), "source_size": F.col("_total"), "target": F.col("_target"),
         "copies": F.col("_epochs") + F.coalesce(sampled, F.lit(False)).cast("long"),
     }).drop("_source", "_size", "_key", "_row", "_range", *ends.columns)
 
 
+def _before_end() -> Column:
+    """Whether the sample takes a row by the order of keys."""
+    return F.coalesce((F.col("_range") < F.col("_end_range")) | (
+        (F.col("_range") == F.col("_end_range")) & (F.struct("_key", "_row") <= F.col("_end"))), F.lit(False))
+
+
+def _fillers(rows: DataFrame, ends: DataFrame) -> DataFrame:
+    """Per source with a gap in its budget, the rows that fill it (``_more``): a few hundred at most."""
+    fitting = (rows.join(ends, F.col("_source").eqNullSafe(F.col("_name")))
+               .where(~_before_end() & (F.col("_size") > 0) & (F.col("_size") <= F.col("_gap")))
+               .select("_source", "_size", "_key", "_row", "_gap", F.floor(F.log2("_size")).alias("_class")))
+    # Each task passes on only its first rows of a class.
+    first = F.row_number().over(Window.partitionBy("_source", "_class").orderBy("_key", "_row"))
+    offered = (fitting.withColumn("_nth", first).where(F.col("_nth") <= FILLERS)
+               .groupBy(F.col("_source").alias("_filled"), "_gap")
+               .agg(F.sort_array(F.collect_list(F.struct((-F.col("_class")).alias("order"), "_nth", "_size", "_row"))).alias("_offered")))
+
+    def take(taken: Column, x: Column) -> Column:
+        fits = x["_size"] <= taken["gap"]
+        return F.struct((taken["gap"] - F.when(fits, x["_size"]).otherwise(0)).alias("gap"),
+                        F.when(fits, F.array_append(taken["rows"], x["_row"])).otherwise(taken["rows"]).alias("rows"))
+
+    start = F.struct(F.col("_gap").alias("gap"), F.array().cast("array<long>").alias("rows"))
+    return offered.select("_filled", F.aggregate("_offered", start, take, lambda taken: taken["rows"]).alias("_more"))
+
+
 def _sample_ends(rows: DataFrame, weights, most: float) -> DataFrame:
-    """Per source: target, whole epochs, and the last key that the sample still takes."""
+    """Per source: target, whole epochs, the last key that the sample still takes, and the gap in the budget after it."""
     sizes = rows.groupBy(F.col("_source").alias("source")).agg(F.sum("_size").alias("source_size"))
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     budgets = stored(source_targets(sizes, weights, most).select(
@@ -103,11 +132,12 @@ def _sample_ends(rows: DataFrame, weights, most: float) -> DataFrame:
                  .where(F.col("_size") > 0)
                  .withColumn("_sum", F.sum("_size").over(in_order))
                  .where(F.col("_sum") - F.col("_size") / 2 <= F.col("_left"))
-                 .groupBy(F.col("_source").alias("_of")).agg(F.max(F.struct("_key", "_row")).alias("_end")))
+                 .groupBy(F.col("_source").alias("_of")).agg(F.max(F.struct("_key", "_row")).alias("_end"), F.max("_sum").alias("_used")))
     return (budgets.drop("_rest")
-            .join(last_ranges.select(F.col("_name").alias("_in"), "_end_range"),
+            .join(last_ranges.select(F.col("_name").alias("_in"), "_end_range", "_left"),
                   F.col("_name").eqNullSafe(F.col("_in")), "left")
-            .join(last_keys, F.col("_name").eqNullSafe(F.col("_of")), "left").drop("_in", "_of"))
+            .join(last_keys, F.col("_name").eqNullSafe(F.col("_of")), "left")
+            .withColumn("_gap", F.col("_left") - F.coalesce("_used", F.lit(0))).drop("_in", "_of", "_left", "_used"))
 
 
 def repeated(mixed: DataFrame) -> DataFrame:

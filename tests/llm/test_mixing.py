@@ -58,6 +58,18 @@ def test_mix_meets_targets(spark):
     assert mixing.repeated(mixing.mix_sources(docs)).count() == sum(r.copies for r in rows)
 
 
+def test_budgets_are_filled_past_documents_that_do_not_fit(spark):
+    # Made-up sources with some very long documents; a source's long ones often come first by key.
+    rows = [(100 * s + i, " ".join(["w"] * (900 if i % 9 == 0 else 1 + i)), f"s{s}") for s in range(12) for i in range(30)]
+    found = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    for source in {r.source for r in found}:
+        mine = [r for r in found if r.source == source]
+        gap = mine[0].target - sum(r["size"] * r.copies for r in mine)
+        left_out = [r["size"] for r in mine if r.copies == min(x.copies for x in mine)]
+        # A document at the end of the sample may go over the budget by half of its size; else nothing that fits is left.
+        assert -450 <= gap < min(left_out)
+
+
 def test_better_documents_are_drawn_more_often(spark):
     good = spark.range(2000).selectExpr("id doc_id", "concat_ws(' ', 'a', 'b', 'c', id) text", "'s' source")
     poor = spark.range(2000, 4000).selectExpr("id doc_id", "concat_ws(' ', 'a', 'a', 'a', 'a') text", "'s' source")
