@@ -3,7 +3,8 @@
 E-mail addresses, IP addresses, card and phone numbers are found by pattern and
 always reported.  Other identifiers (account keys, tokens, passwords) have no
 pattern of their own.  For these, every run of letters and digits that looks
-like a key is a candidate.  Three labelers vote on each candidate: one by its
+like a key is a candidate, and so is every value with a digit that follows a word
+like "password".  Three labelers vote on each candidate: one by its
 shape, one by a gazetteer of words that introduce secrets, one by its
 surroundings.  Expectation-maximisation estimates how reliable each labeler is
 from how they agree, and the resulting probabilities train the classifier that
@@ -29,7 +30,6 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 OTHER = "other"
-_KEY = r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{8,}+"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 
 # Words that introduce secrets, and words that introduce harmless numbers.
@@ -37,6 +37,11 @@ SECRET_WORDS = ("account", "apikey", "iban", "key", "login", "passport", "passwd
                 "secret", "ssn", "token", "user", "contraseña", "clave", "mot de passe")
 HARMLESS_WORDS = ("article", "chapter", "commit", "figure", "id", "isbn", "issue", "model", "page", "part", "revision",
                   "section", "serial", "table", "version", "volume")
+# Bank account numbers in groups of four; values with a digit after a word for secrets, inner signs included; long keys.
+_KEY = (r"(?<![A-Za-z0-9])(?:[A-Z]{2}[0-9]{2}(?:\x20[0-9A-Z]{4}){2,7}(?:\x20[0-9A-Z]{1,3})?(?![A-Za-z0-9])"
+        r"|(?<=[\s\"'=:])(?=[^\s\"',;<>]{0,64}[0-9])(?i:(?<=(?<!\p{L})(?:" + "|".join(SECRET_WORDS)
+        + r")[\"']?\s?[=:]?\s?[\"']?))[^\s\"',;<>]*(?<![.:!?)])"
+        r"|(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{8,}+)")
 # Shapes of well-known keys: access keys, hexadecimal digests and tokens, bank account numbers.
 KEY_SHAPES = r"^(?:AKIA[0-9A-Z]{16}|[0-9a-f]{16,}|[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30})$"
 BEFORE = 24
@@ -92,24 +97,26 @@ def _features(candidate: Column) -> dict[str, Column]:
 
 def _votes(known: Column, hit: Column, features: dict[str, Column]) -> dict[str, Column]:
     """1 for personal, -1 for harmless, 0 for no opinion."""
-    return {"shape": F.when(known, 1).when(features["digits_only"], -1).when(hit.rlike(KEY_SHAPES), 1).otherwise(0),
+    return {"shape": F.when(known, 1).when(features["digits_only"], -1).when(F.replace(hit, F.lit(" ")).rlike(KEY_SHAPES), 1).otherwise(0),
             "gazetteer": F.when(features["secret_word"], 1).when(features["harmless_word"], -1).otherwise(0),
             "context": F.when(features["assigned"], 1).when(features["digits_only"] | ~features["long"], -1).otherwise(0)}
 
 
-def estimate_votes(votes: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.ndarray:
+def estimate_votes(votes: np.ndarray, counts: np.ndarray, known: np.ndarray | None = None, rounds: int = 50) -> np.ndarray:
     """Probability that each vote combination marks personal data, by expectation-maximisation.
 
-    Labelers are taken as independent given the truth.  Each starts as right in
+    ``known`` marks those that do for sure.  They tell how reliable the labelers
+    are, but not how common personal data are among the others.  Labelers are taken as independent given the truth.  Each starts as right in
     four of five votes, and four such votes stay in every estimate.
     """
+    known = np.zeros(len(votes), bool) if known is None else known
     right, share = np.full(votes.shape[1], 0.8), 0.5
     for _ in range(rounds):
         odds = np.log(share / (1 - share)) + votes @ np.log(right / (1 - right))
-        personal = 1 / (1 + np.exp(-odds))
+        personal = np.where(known, 1.0, 1 / (1 + np.exp(-odds)))
         agree = np.where(votes > 0, personal[:, None], 1 - personal[:, None]) * (votes != 0) * counts[:, None]
         right = np.clip((agree.sum(axis=0) + 4) / (((votes != 0) * counts[:, None]).sum(axis=0) + 5), 0.55, 0.99)
-        share = np.clip((personal @ counts + 1) / (counts.sum() + 2), 0.05, 0.95)
+        share = np.clip((personal @ (counts * ~known) + 1) / (counts[~known].sum() + 2), 0.05, 0.95)
     return personal
 
 
@@ -125,13 +132,18 @@ def train_classifier(features: np.ndarray, labels: np.ndarray, counts: np.ndarra
 
 
 def _classifier(candidates: DataFrame) -> np.ndarray:
-    """The span classifier, from the counts of all combinations of votes and features in the corpus."""
-    found = candidates.select(F.explode("_candidates").alias("c")).groupBy("c.votes", "c.features").count().collect()
+    """The span classifier, from the counts of all combinations of votes and features in the corpus.
+
+    Candidates within base spans only show how reliable the labelers are: the
+    classifier never judges them, and by its features a card number is any number.
+    """
+    found = (candidates.select(F.explode("_candidates").alias("c")).groupBy("c.votes", "c.features", "c.known").count()
+             .orderBy("votes", "features", "known").collect())
     if not found:
         return np.zeros(len(_FEATURES) + 1)
     votes, features = (np.array([r[i] for r in found], float) for i in (0, 1))
-    counts = np.array([r["count"] for r in found], float)
-    return train_classifier(features, estimate_votes(votes, counts), counts)
+    counts, known = np.array([r["count"] for r in found], float), np.array([r["known"] for r in found])
+    return train_classifier(features[~known], estimate_votes(votes, counts, known)[~known], counts[~known])
 
 
 def find_personal_data(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
