@@ -4,7 +4,8 @@ Each source gets a word budget.  Whole epochs of a source come first; the rest
 of its budget is a weighted random sample (Efraimidis and Spirakis): a document
 of quality weight w draws the key -ln(u) / w, and the source's documents are
 taken in the order of their keys until one does not fit.  What is left of the
-budget goes to later documents that fit, large ones first.
+budget goes to later documents that fit, large ones first, and to one more if that
+brings the sum closer to the budget.
 
 A source may hold most of the corpus, so it is never sorted as a whole.  Sizes
 are summed by fine ranges of the key first; only the one range per source in
@@ -94,7 +95,7 @@ def _before_end() -> Column:
 def _fillers(rows: DataFrame, ends: DataFrame) -> DataFrame:
     """Per source with a gap in its budget, the rows that fill it (``_more``): a few hundred at most."""
     fitting = (rows.join(ends, F.col("_source").eqNullSafe(F.col("_name")))
-               .where(~_before_end() & (F.col("_size") > 0) & (F.col("_size") <= F.col("_gap")))
+               .where(~_before_end() & (F.col("_size") > 0) & (F.col("_size") < 2 * F.col("_gap")))
                .select("_source", "_size", "_key", "_row", "_gap", F.floor(F.log2("_size")).alias("_class")))
     # Each task passes on only its first rows of a class.
     first = F.row_number().over(Window.partitionBy("_source", "_class").orderBy("_key", "_row"))
@@ -108,7 +109,11 @@ def _fillers(rows: DataFrame, ends: DataFrame) -> DataFrame:
                         F.when(fits, F.array_append(taken["rows"], x["_row"])).otherwise(taken["rows"]).alias("rows"))
 
     start = F.struct(F.col("_gap").alias("gap"), F.array().cast("array<long>").alias("rows"))
-    return offered.select("_filled", F.aggregate("_offered", start, take, lambda taken: taken["rows"]).alias("_more"))
+    filled = offered.withColumn("_taken", F.aggregate("_offered", start, take))
+    # All others are larger than the gap that is left now.
+    closer = F.filter("_offered", lambda x: ~F.array_contains("_taken.rows", x["_row"]) & (x["_size"] < 2 * F.col("_taken.gap")))
+    last = F.array_min(F.transform(closer, lambda x: F.struct(x["_size"], x["_row"].alias("row"))))["row"]
+    return filled.select("_filled", F.array_compact(F.array_append("_taken.rows", last)).alias("_more"))
 
 
 def _sample_ends(rows: DataFrame, weights, most: float) -> DataFrame:
@@ -127,11 +132,10 @@ def _sample_ends(rows: DataFrame, weights, most: float) -> DataFrame:
         .where((F.col("_before") <= F.col("_rest")) & (F.col("_rest") < F.col("_before") + F.col("_sum")))
         .select("_name", F.col("_range").alias("_end_range"), (F.col("_rest") - F.col("_before")).alias("_left")))
     in_order = Window.partitionBy("_source").orderBy("_key", "_row").rowsBetween(Window.unboundedPreceding, 0)
-    # A document at the edge of the budget is taken if that brings the sum closer to it.
     last_keys = (rows.join(last_ranges, same_source & (F.col("_range") == F.col("_end_range")))
                  .where(F.col("_size") > 0)
                  .withColumn("_sum", F.sum("_size").over(in_order))
-                 .where(F.col("_sum") - F.col("_size") / 2 <= F.col("_left"))
+                 .where(F.col("_sum") <= F.col("_left"))
                  .groupBy(F.col("_source").alias("_of")).agg(F.max(F.struct("_key", "_row")).alias("_end"), F.max("_sum").alias("_used")))
     return (budgets.drop("_rest")
             .join(last_ranges.select(F.col("_name").alias("_in"), "_end_range", "_left"),

@@ -66,8 +66,8 @@ def test_budgets_are_filled_past_documents_that_do_not_fit(spark):
         mine = [r for r in found if r.source == source]
         gap = mine[0].target - sum(r["size"] * r.copies for r in mine)
         left_out = [r["size"] for r in mine if r.copies == min(x.copies for x in mine)]
-        # A document at the end of the sample may go over the budget by half of its size; else nothing that fits is left.
-        assert -450 <= gap < min(left_out)
+        # Nothing is left out that would bring the sum closer to the target.
+        assert -900 / 2 <= gap <= min(left_out) / 2
 
 
 def test_better_documents_are_drawn_more_often(spark):
