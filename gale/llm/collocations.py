@@ -104,7 +104,8 @@ def _filter_of(rows: DataFrame):
     bit = F.col("bit") % size + 1
     parts = rows.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
     known = np.zeros(size >> 3, np.uint8)
-    for part, bits in parts.toLocalIterator():
+    # At most ``FILTER_BITS`` / 8 bytes, in one job.
+    for part, bits in parts.collect():
         known[(part - 1) * len(bits):part * len(bits)] = np.frombuffer(bits, np.uint8)
     return rows.sparkSession.sparkContext.broadcast(known)
 
