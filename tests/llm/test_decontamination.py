@@ -24,7 +24,7 @@ def _expected(text, benchmark):
     return len(words), len(hit), sorted(items)
 
 
-def test_matches_brute_force(spark, monkeypatch):
+def test_matches_brute_force(spark):
     rng = random.Random(11)
     text = lambda n, words=("a", "B", "ça", "d1", "é-e"): rng.choice([" ", ", ", "\n"]).join(rng.choice(words) for _ in range(n))
     benchmark = [(i, text(rng.choice([0, 1, 4, 9, 10, 11, 30]), "abcdefg")) for i in range(25)]
@@ -33,9 +33,11 @@ def test_matches_brute_force(spark, monkeypatch):
     texts += [text(20) + " " + (rng.choice(benchmark)[1] or "") + " " + text(15, "abcdefg") for _ in range(80)]
     docs = spark.createDataFrame([(i, t, 5) for i, t in enumerate(texts)], "doc_id long, text string, items int")
     items = spark.createDataFrame(benchmark, "item_id long, text string")
-    for table_bytes in (1 << 20, 60):
-        monkeypatch.setattr(decontamination.search_tables, "__defaults__", (10, table_bytes))
-        rows = decontamination.find_benchmark_passages(docs, items).collect()
+    # All patterns in memory; joined patterns; and so few places for jumps that most blocks share one.
+    for table_bytes, slots in ((1 << 20, 1), (60, 1 << 20), (60, 7)):
+        rows = decontamination.find_benchmark_passages(docs, items, table_bytes=table_bytes, slots=slots).collect()
+        assert len(rows) == len(texts)
         assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in rows} == {i: _expected(t, benchmark) for i, t in enumerate(texts)}
     assert decontamination.find_benchmark_passages(docs, items.limit(0)).agg({"n_hit": "sum"}).first()[0] == 0
-    assert decontamination.find_benchmark_passages(docs.limit(0), items).count() == 0
+    for table_bytes in (1 << 20, 60):
+        assert decontamination.find_benchmark_passages(docs.limit(0), items, table_bytes=table_bytes).count() == 0
