@@ -160,3 +160,21 @@ def test_stream_labels_cover_later_readings(spark, scratch_dir):
     later = raw.where(F.col("received_at") >= F.lit(cutoff).cast("timestamp_ntz")).count()
     assert out.count() == later
     assert {r["label"] for r in out.select("label").distinct().collect()} <= {0, 1, None}
+
+
+def test_stream_labels_parse_each_measure_once_and_take_the_nearest_centre(spark):
+    from gale.streaming.anomaly import label_rows
+    # Made-up readings and centres.
+    rows = [(i, f"t{i}", str(i % 7), str(i % 5), "x" if i == 3 else str(i % 3), None) for i in range(40)]
+    raw = spark.createDataFrame(rows, "turbine_id long, reading_time string, wind_speed string, power string, rotor_speed string, "
+                                      "received_at timestamp_ntz")
+    centres = [(c, [float(c % 4), c / 5, float(c % 3)], c % 2) for c in range(20)]
+    labelled = label_rows(raw, {"deviations": {"wind_speed": 2.0, "power": None, "rotor_speed": 1.0}, "centres": centres})
+    expected = {}
+    for i, _, wind, _, rotor, _ in rows:
+        point = None if rotor == "x" else (float(wind) / 2, 0.0, float(rotor))
+        best = point and min((sum((a - b) ** 2 for a, b in zip(point, centre)), c, flag) for c, centre, flag in centres)
+        expected[i] = best[1:] if best else (None, None)
+    assert {r["turbine_id"]: (r["cluster"], r["label"]) for r in labelled.collect()} == expected
+    plan = labelled._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") <= 3
