@@ -178,3 +178,22 @@ def test_stream_labels_parse_each_measure_once_and_take_the_nearest_centre(spark
     assert {r["turbine_id"]: (r["cluster"], r["label"]) for r in labelled.collect()} == expected
     plan = labelled._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("RLIKE") <= 3
+
+
+def test_an_upsert_reads_each_reading_for_its_own_commit_only(spark, scratch_dir, monkeypatch):
+    # Made-up readings, one a day, in one file.
+    raw = spark.range(6).selectExpr("id AS turbine_id", "'2025-01-01 00:00:00' AS reading_time", "'1' AS wind_speed", "'2' AS power",
+                                    "'3' AS rotor_speed", "timestamp_ntz'2025-01-01 10:00:00' + make_dt_interval(CAST(id AS int)) AS received_at")
+    raw.coalesce(1).write.parquet(os.path.join(scratch_dir, "raw"))
+    found, merge = [], upsert.upsert_batches
+
+    def watched(spark, table_dir, rows, days):
+        found.append(sorted(r[0] for r in rows.select("turbine_id").collect()))
+        assert not set(rows.inputFiles()) & set(raw_files)
+        merge(spark, table_dir, rows, days)
+    monkeypatch.setattr(upsert, "upsert_batches", watched)
+    stored = spark.read.parquet(os.path.join(scratch_dir, "raw"))
+    raw_files = stored.inputFiles()
+    upsert_daily(spark, stored, os.path.join(scratch_dir, "table"), days_per_commit=2)
+    assert found == [[0, 1], [2, 3], [4, 5]]
+    assert current_table(spark, os.path.join(scratch_dir, "table")).count() == 6
