turbine_energy_monthly: compute corrected readings once for both sides of a join

Symptom: The monthly energy report shuffled 363 MB for 0.06 GB of readings and read and parsed every reading twice.
Evidence: Finding a turbine's next reading joins the readings with the first reading of each day, which comes from the same readings. Spark filtered null days early on one side only, so the two sides differed, and scan, parsing and a 145 MB shuffle ran for each.
Fix: Rows without a series or time, which the join drops anyway, are filtered before the sides part. Both then use one shuffle.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1102 -> 804 s, shuffle 3.92 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 0.58 GB, longest task 40 -> 42 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5766 -> 3862 s, shuffle 25.87 -> 16.86 GB, spill 0.00 -> 0.00 GB, read 6.89 -> 3.45 GB, longest task 43 -> 48 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1032 -> 778 s, shuffle 3.38 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 0.57 GB, longest task 37 -> 43 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -39,9 +39,13 @@ def episodes(rows: DataFrame, series: str, time: str, hit: Column) -> DataFrame:
 
 
 def with_next(rows: DataFrame, series: str, time: str, name: str) -> DataFrame:
-    """``rows`` with the time of the series' next row as ``name``, null for the last one; times differ within a series."""
+    """``rows`` with the time of the series' next row as ``name``, null for the last one; times differ within a series.
+
+    Rows without a series or time are left out.
+    """
     day = [series, "_day"]
-    marked = rows.withColumn("_day", F.to_date(time))
+    # The join below drops these rows too, but Spark would filter its two sides differently and so compute ``rows`` for each.
+    marked = rows.withColumn("_day", F.to_date(time)).where(F.col(series).isNotNull() & F.col("_day").isNotNull())
     first = marked.groupBy(*day).agg(F.min(time).alias("_first"))
     later = first.select(*day, F.lead("_first").over(Window.partitionBy(series).orderBy("_day")).alias("_later"))
     following = F.lead(time).over(Window.partitionBy(*day).orderBy(time))

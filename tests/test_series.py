@@ -56,3 +56,15 @@ def test_next_reading_matches_a_loop(spark):
     for series in (1, 2, 3):
         times = sorted(at for s, at, _ in rows if s == series)
         assert [found[series, at] for at in times] == [*times[1:], None]
+
+
+def test_next_readings_compute_their_input_once(spark, scratch_dir):
+    # Made-up readings, one repeated, one without a turbine and one without a time.
+    rows = [*made_up_series(), (1, START, True), (None, START, True), (2, None, True)]
+    spark.createDataFrame(rows, "turbine long, at timestamp_ntz, hit boolean").write.parquet(f"{scratch_dir}/rows")
+    unique = spark.read.parquet(f"{scratch_dir}/rows").groupBy("turbine", "at").agg(F.max("hit").alias("hit")).where("hit IS NOT NULL")
+    following = with_next(unique, "turbine", "at", "following")
+    found = {(r["turbine"], r["at"]) for r in following.collect()}
+    assert found == {r[:2] for r in rows if None not in r}
+    plan = following._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
