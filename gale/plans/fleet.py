@@ -6,7 +6,7 @@ the one received last.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gale.functions.parsing import parse_decimal
@@ -125,12 +125,18 @@ SELECT turbine_id, date_trunc('hour', reading_ts) AS hour, count(*) AS readings,
 FROM latest GROUP BY turbine_id, hour"""
 
 
-def hourly_averages(readings: DataFrame) -> DataFrame:
-    """Readings and mean measures per turbine and hour; missing measures don't count."""
-    hour = F.date_trunc("hour", F.col("reading_ts").cast("timestamp")).cast("timestamp_ntz").alias("hour")
+def reading_hour() -> Column:
+    return F.date_trunc("hour", F.col("reading_ts").cast("timestamp")).cast("timestamp_ntz").alias("hour")
+
+
+def hourly_averages(readings: DataFrame, hour: str | None = None) -> DataFrame:
+    """Readings and mean measures per turbine and hour; missing measures don't count.
+
+    ``hour`` names the column with ``reading_hour`` in readings that have it.
+    """
     means = [F.avg(F.when(F.col(m) != MISSING, F.col(m))).alias(name)
              for m, name in zip(MEASURES, ("mean_wind", "mean_power", "mean_rotor"))]
-    return readings.groupBy("turbine_id", hour).agg(F.count("*").alias("readings"), *means)
+    return readings.groupBy("turbine_id", hour or reading_hour()).agg(F.count("*").alias("readings"), *means)
 
 
 ANEMOMETER_CHECK_SQL = f"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gale.plans.fleet import hourly_averages
+from gale.plans.fleet import hourly_averages, reading_hour
 from gale.plans.upsert import TABLE_COLUMNS, latest_versions
 from gale.session import output_dir
 from gale.sources.streams import stream_table
@@ -19,7 +19,9 @@ from gale.streaming.days import commit_days, read_results
 
 
 def _averages_by_day(readings: DataFrame) -> DataFrame:
-    return hourly_averages(latest_versions(readings)).withColumn("day", F.to_date("hour"))
+    # One shuffle by turbine and hour serves both steps.
+    latest = latest_versions(readings.withColumn("hour", reading_hour()), period="hour")
+    return hourly_averages(latest, hour="hour").withColumn("day", F.to_date("hour"))
 
 
 def run_hourly_stream(raw: DataFrame, out_dir: str, trigger: dict | None = None):

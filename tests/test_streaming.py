@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from conftest import data_root
 from gale.plans.telemetry import telemetry_ingest
+from gale.plans.upsert import TABLE_SCHEMA
 from gale.streaming.commit import commit_batch
-from gale.streaming.hourly import read_hours, run_hourly_stream
+from gale.streaming.hourly import _averages_by_day, read_hours, run_hourly_stream
 from gale.streaming.lines import ingest_lines, stream_text_files
 from gale.streaming.telemetry import read_ingested, run_telemetry_stream
 from gale.streaming.word_counts import count_words, read_word_counts, run_word_count_stream, words_by_line
@@ -100,6 +101,21 @@ def test_hours_follow_late_corrections(spark, scratch_dir):
     assert published[0][2, hour + dt.timedelta(days=1)] == published[1][2, hour + dt.timedelta(days=1)] == (1, 5.0, 1.0, None)
 
 
+def test_hours_are_averaged_with_one_shuffle(spark, scratch_dir):
+    # Made-up readings: a correction, copies, a missing measure, and rows without a turbine.
+    hour = dt.datetime(2026, 3, 1, 23)
+    rows = [(t, hour + dt.timedelta(minutes=m), wind, None, 1.0, hour + dt.timedelta(days=d))
+            for t in (1, 2, None) for m, wind, d in ((0, 4.0, 1), (0, 8.0, 2), (30, 2.0, 1), (30, 2.0, 1), (40, -9999.0, 1), (60, None, 1))]
+    spark.createDataFrame(rows, TABLE_SCHEMA).write.parquet(os.path.join(scratch_dir, "readings"))
+    averages = _averages_by_day(spark.read.parquet(os.path.join(scratch_dir, "readings")))
+    expected = {(t, *r) for t in (1, 2, None) for r in ((hour, 3, 5.0, None, 1.0, hour.date()),
+                                                        (hour + dt.timedelta(hours=1), 1, None, None, 1.0, dt.date(2026, 3, 2)))}
+    found = averages.collect()
+    assert len(found) == len(expected) and set(map(tuple, found)) == expected
+    plan = averages._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_telemetry_stream_equals_batch_after_restart(spark, scratch_dir):
     src = os.path.join(data_root(), "sf0.001", "turbine_readings.parquet")
     staged = os.path.join(scratch_dir, "staged")
